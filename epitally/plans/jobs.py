@@ -18,7 +18,7 @@ from epitally.plans import enrich as E
 from epitally.plans import reports as R
 from epitally.profiles import get_profile
 from epitally.sources.lookups import exit_lookup, program_lookup
-from epitally.sources.roster import read_chronic_roster
+from epitally.sources.roster import read_chronic_roster as _read_roster
 from epitally.sources.tables import table_path
 
 DEFAULT_MONTH = (2024, 3)
@@ -40,12 +40,13 @@ def read_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inputs(spark, tables_dir).parsed
 
 
-def read_chronic_roster_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_chronic_roster(spark, table_path(tables_dir, "chronic_roster"))
+def read_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client id and chronic code of every roster row, as given."""
+    return _read_roster(spark, table_path(tables_dir, "chronic_roster"))
 
 
 def clean_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return roster.clean_roster(read_chronic_roster_table(spark, tables_dir))
+    return roster.clean_roster(read_chronic_roster(spark, tables_dir))
 
 
 def drop_identifiers(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
