@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators import cohorts, counts, history, prepare, roster
+from epitally.operators import cohorts, counts, history, prepare, quality, roster
 from epitally.operators.classify import attach_program_lookup, chronic_status, classify_exit, outcome_dates
 from epitally.operators.households import household_composition as _household_composition
 from epitally.plans import enrich as E
 from epitally.plans import reports as R
-from epitally.profiles import get_profile
+from epitally.plans import series as S
+from epitally.functions.dates import validate_month_range
+from epitally.profiles import (
+    HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
+    get_profile,
+    profile_for_exit_lookup,
+    profile_for_ruleset,
+)
+from epitally.sources.enrollments import read_raw_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup
 from epitally.sources.roster import read_chronic_roster as _read_roster
 from epitally.sources.tables import table_path
@@ -323,3 +331,67 @@ def active_children(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
 
 def active_families(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
     return _figures(spark, tables_dir, profile, year, month, ["active_families"])
+
+
+# --- month ranges ---------------------------------------------------------
+
+def monthly_series_report(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                          first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    validate_month_range(first, last)
+    return S.monthly_series(_enriched(spark, tables_dir, profile), first, last, profile)
+
+
+def monthly_report_by_household_type(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                                     first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    return S.monthly_report_by_household_type(_enriched(spark, tables_dir, profile), first, last, profile)
+
+
+def monthly_client_status(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                          first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    return S.monthly_client_status(_enriched(spark, tables_dir, profile), first, last, profile)
+
+
+def snapshot_reconciliation(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                            first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    return S.snapshot_reconciliation(_enriched(spark, tables_dir, profile), first, last, profile)
+
+
+def approx_active_clients_by_month(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                                   first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    return S.approx_active_clients_by_month(_enriched(spark, tables_dir, profile), first, last, profile)
+
+
+def approx_days_to_housing_quantiles(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                                     first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    return S.approx_days_to_housing_quantiles(_enriched(spark, tables_dir, profile), first, last)
+
+
+# --- data quality ---------------------------------------------------------
+
+def validate_enrollments(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
+    inp = _inputs(spark, tables_dir)
+    p = profile_for_ruleset(ruleset)
+    return quality.validate_enrollments(
+        inp.parsed, program_lookup(inp.programs, ruleset),
+        youth_override=p.household_rule == HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
+        min_age=p.youth_min_age, max_age=p.youth_max_age)
+
+
+def unparsed_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unparsed_date_text(read_raw_enrollments(spark, table_path(tables_dir, "enrollments")))
+
+
+def unmapped_exit_reasons(spark: SparkSession, tables_dir: str, version: str = "v1") -> DataFrame:
+    inp = _inputs(spark, tables_dir)
+    return quality.unmapped_exit_reasons(E.episodes_of(inp, profile_for_exit_lookup(version)),
+                                         exit_lookup(inp.exit_reasons, version))
+
+
+def unmapped_programs(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
+    inp = _inputs(spark, tables_dir)
+    return quality.unmapped_programs(E.episodes_of(inp, profile_for_ruleset(ruleset)),
+                                     program_lookup(inp.programs, ruleset))
+
+
+def exit_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.exit_lookup_changes(_inputs(spark, tables_dir).exit_reasons)
