@@ -17,6 +17,8 @@ from epitally.operators.households import household_composition as _household_co
 from epitally.plans import enrich as E
 from epitally.plans import reports as R
 from epitally.plans import series as S
+from epitally.plans import snapshots as P
+from epitally.session import job_folder
 from epitally.functions.dates import validate_month_range
 from epitally.profiles import (
     HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
@@ -395,3 +397,45 @@ def unmapped_programs(spark: SparkSession, tables_dir: str, ruleset: str = "pool
 
 def exit_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.exit_lookup_changes(_inputs(spark, tables_dir).exit_reasons)
+
+
+# --- whole monthly jobs ---------------------------------------------------
+
+def _snapshot_job(spark, tables_dir, profile, year, month, out_dir, export_csv):
+    if out_dir is None:
+        out_dir = job_folder(spark, f"{profile}_monthly_snapshot", tables_dir, year, month)
+    return P.run_monthly_snapshot(_inputs(spark, tables_dir), year, month, profile, out_dir, export_csv)
+
+
+def pool_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                          out_dir: str | None = None) -> DataFrame:
+    """Pool snapshot at episode grain; exported as CSV under ``out_dir``."""
+    return _snapshot_job(spark, tables_dir, "pool", year, month, out_dir, True)
+
+
+def pool_alt_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                              out_dir: str | None = None) -> DataFrame:
+    """Pool_alt snapshot at episode grain; returned, not exported."""
+    return _snapshot_job(spark, tables_dir, "pool_alt", year, month, out_dir, False)
+
+
+def shelter_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                             out_dir: str | None = None) -> DataFrame:
+    """Shelter snapshot, one row per client; exported as CSV under ``out_dir``."""
+    return _snapshot_job(spark, tables_dir, "shelter", year, month, out_dir, True)
+
+
+def composition_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Composition snapshot, one row per client; returned, not exported."""
+    return _snapshot_job(spark, tables_dir, "composition", year, month, out_dir, False)
+
+
+def snapshot_archive_by_month(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                              first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1],
+                              out_dir: str | None = None) -> DataFrame:
+    """Each month's snapshot of the range, written into a month-partitioned archive."""
+    validate_month_range(first, last)
+    if out_dir is None:
+        out_dir = job_folder(spark, f"{profile}_snapshot_archive", tables_dir)
+    return P.run_monthly_archive(_inputs(spark, tables_dir), first, last, profile, out_dir)
