@@ -8,6 +8,8 @@ range 2023-07 to 2024-06; every job accepts its own month, range and profile.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from epitally.plans import reports as R
 from epitally.plans import series as S
 from epitally.plans import snapshots as P
 from epitally.session import job_folder
+from epitally.streaming import jobs as ST
 from epitally.functions.dates import validate_month_range
 from epitally.profiles import (
     HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
@@ -439,3 +442,37 @@ def snapshot_archive_by_month(spark: SparkSession, tables_dir: str, profile: str
     if out_dir is None:
         out_dir = job_folder(spark, f"{profile}_snapshot_archive", tables_dir)
     return P.run_monthly_archive(_inputs(spark, tables_dir), first, last, profile, out_dir)
+
+
+# --- streaming ------------------------------------------------------------
+
+_EXPORT_FILES = "enrollments*.parquet"
+
+
+def streaming_enrollment_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                profile: str = "pool") -> DataFrame:
+    """Ingest the export files of ``tables_dir`` as a stream; returns the episode table once caught up."""
+    out_dir = out_dir or job_folder(spark, "streaming_enrollment_ingest", tables_dir)
+    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    ST.wait_all(ST.start_enrollment_ingest(spark, stream, _inputs(spark, tables_dir).programs, out_dir, profile))
+    return spark.read.parquet(os.path.join(out_dir, "episodes")).select(
+        "client_id", "program_name", "start_date", "end_date", "dismissal_reason", "veteran_status",
+        "chronic_code", "age", "updated_at")
+
+
+def streaming_distinct_episodes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                profile: str = "pool") -> DataFrame:
+    out_dir = out_dir or job_folder(spark, "streaming_distinct_episodes", tables_dir, profile)
+    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    ST.wait_all([ST.start_distinct_episodes(spark, stream, out_dir, profile)])
+    return spark.read.parquet(os.path.join(out_dir, "episodes")).select(
+        "client_id", "program_name", "start_date", "end_date", "dismissal_reason", "updated_at")
+
+
+def streaming_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                             profile: str = "pool", first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    validate_month_range(first, last)
+    out_dir = out_dir or job_folder(spark, "streaming_monthly_report", tables_dir, profile, first, last)
+    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    ST.wait_all([ST.start_monthly_report(spark, stream, _inputs(spark, tables_dir), out_dir, first, last, profile)])
+    return spark.read.parquet(os.path.join(out_dir, "report"))
