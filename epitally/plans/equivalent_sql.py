@@ -441,3 +441,9 @@ STREAMING_ENROLLMENT_INGEST_SQL = (
 STREAMING_DISTINCT_EPISODES_SQL = _episodes_only(
     "pool", "SELECT client_id, program_name, start_date, end_date, dismissal_reason, updated_at FROM episodes")
 STREAMING_MONTHLY_REPORT_SQL = MONTHLY_SERIES_REPORT_SQL
+YOUTH_HOUSEHOLD_SIZE_COUNTS_SQL = _with(
+    "composition", "SELECT household_size, count(*) AS rows FROM enriched WHERE household_type = 'Youth' "
+                   "AND household_size IS NOT NULL GROUP BY household_size ORDER BY rows DESC, household_size ASC")
+ACTIVE_RELATIONSHIP_COUNTS_SQL = _with(
+    "pool_alt", f"SELECT relationship, count(*) AS rows FROM enriched WHERE {_active(_E)} "
+                "AND relationship IS NOT NULL GROUP BY relationship ORDER BY rows DESC, relationship ASC")

@@ -476,3 +476,22 @@ def streaming_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str
     stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
     ST.wait_all([ST.start_monthly_report(spark, stream, _inputs(spark, tables_dir), out_dir, first, last, profile)])
     return spark.read.parquet(os.path.join(out_dir, "report"))
+
+
+# --- further frequency tables ---------------------------------------------
+
+def youth_household_size_counts(spark: SparkSession, tables_dir: str, profile: str = "composition") -> DataFrame:
+    """How large the households typed Youth are: episode rows per household size, largest first.
+
+    Shows how many Youth rows come from single young adults and how many from
+    family-name groups whose oldest member is 24 or younger.
+    """
+    youth = _enriched(spark, tables_dir, profile).where(F.col("household_type") == "Youth")
+    return counts.value_counts(youth, "household_size")
+
+
+def active_relationship_counts(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                               profile: str = "pool_alt") -> DataFrame:
+    """Active rows of the month per relationship to the head of household, largest first."""
+    active = cohorts.active_cohort(_enriched(spark, tables_dir, profile), year, month)
+    return counts.value_counts(active, "relationship")

@@ -15,7 +15,8 @@ from epitally.plans import jobs
 NAMES = sorted(n[:-4].lower() for n in dir(Q) if n.endswith("_SQL") and n.isupper())
 # Frequency tables are presented largest first, so their row order is checked too.
 ORDERED = {"household_type_counts", "exit_category_counts", "chronic_status_counts",
-           "household_counter_distribution"}
+           "household_counter_distribution", "youth_household_size_counts",
+           "active_relationship_counts"}
 DATASETS = [d for d in ("sf0.001", "odd") if os.path.isdir(data_dir(d))]
 
 
