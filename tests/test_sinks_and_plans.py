@@ -9,7 +9,7 @@ from compare import assert_same_rows, data_dir, rows_of_spark
 from epitally.plans import jobs
 from epitally.plans.enrich import Inputs, enriched_episodes
 from epitally.plans.snapshots import monthly_snapshots
-from epitally.sources.sinks import write_monthly_archive
+from epitally.sources.sinks import read_snapshot_csv, write_monthly_archive
 
 
 def _plan(df) -> str:
@@ -18,13 +18,13 @@ def _plan(df) -> str:
 
 def test_snapshot_csv_round_trip(spark, tmp_path):
     out = str(tmp_path / "pool")
-    snap = jobs.pool_monthly_snapshot(spark, data_dir("sf0.001"), out_dir=out)
-    again = jobs.pool_monthly_snapshot(spark, data_dir("sf0.001"), out_dir=out)    # replaces, never appends
-    back = spark.read.schema(snap.schema).option("header", True).option("escape", '"') \
-        .csv(os.path.join(out, "snapshot"))
+    first = rows_of_spark(jobs.pool_monthly_snapshot(spark, data_dir("sf0.001"), out_dir=out))
+    snap = jobs.pool_monthly_snapshot(spark, data_dir("sf0.001"), out_dir=out)     # replaces, never appends
+    back = read_snapshot_csv(spark, os.path.join(out, "snapshot"), snap.schema)
     assert back.columns == snap.columns                 # no index column
-    assert_same_rows(rows_of_spark(back), rows_of_spark(snap))
-    assert again.count() == snap.count()
+    lazy = jobs.pool_monthly_snapshot(spark, data_dir("sf0.001"), out_dir=None)
+    assert_same_rows(rows_of_spark(back), rows_of_spark(lazy))
+    assert_same_rows(first, rows_of_spark(lazy))
     assert spark.read.option("header", True).csv(os.path.join(out, "problems")).count() > 0
 
 
