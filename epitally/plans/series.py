@@ -139,7 +139,8 @@ def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Prof
         fams = distinct_by_month(active_family_intervals(enriched, first, last, p), "family_name")
         out = out.join(fams.withColumnRenamed("_n", "active_families"), "_m", "left")
     figures = {n: F.coalesce(F.col(n), F.lit(0).cast("long")) for n in FIELDS if n in cols}
-    figures["mean_days_to_housing"] = (F.col("housed_days") / F.col("housed_with_start")).cast("double")
+    figures["mean_days_to_housing"] = F.when(
+        F.col("housed_with_start") > 0, F.col("housed_days") / F.col("housed_with_start")).cast("double")
     if "active_families" in cols:
         figures["active_families"] = F.coalesce(F.col("active_families"), F.lit(0).cast("long"))
     return out.select("report_month", *[figures[n].alias(n) for n in cols[1:]])

@@ -21,8 +21,10 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "epitally", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "epitally", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

@@ -51,6 +51,7 @@ def test_one_per_client_archive_matches_single_month(spark):
 
 
 def test_history_avoids_windows_over_episode_rows(spark):
+    spark.catalog.clearCache()          # other tests cache enriched episodes
     df = jobs.pool_episode_history(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
@@ -60,6 +61,7 @@ def test_history_avoids_windows_over_episode_rows(spark):
 
 
 def test_one_per_client_limits_rows_before_the_shuffle(spark):
+    spark.catalog.clearCache()
     df = jobs.earliest_per_client(spark, data_dir("sf0.001"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
 
