@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators import cohorts, counts, history, prepare, quality, roster
 from epitally.operators.classify import attach_program_lookup, chronic_status, classify_exit, outcome_dates
+from epitally.operators.select import select_episodes
 from epitally.operators.households import household_composition as _household_composition
 from epitally.plans import enrich as E
 from epitally.plans import reports as R
@@ -209,7 +210,7 @@ def client_history_lookup(spark: SparkSession, tables_dir: str, client_id: int |
         target = enriched.agg(F.min("client_id").alias("_target"))
         picked = enriched.join(target, enriched["client_id"] == target["_target"], "left_semi")
     else:
-        picked = enriched.where(F.col("client_id") == F.lit(client_id))
+        picked = select_episodes(enriched, client_id=client_id)
     return picked.select("client_id", "program_name", "start_date", "end_date", "household_type",
                          "client_household_episodes", "exit_category", "first_identified_date",
                          "return_date", "last_move_in_date")
@@ -220,7 +221,7 @@ def episodes_by_household_type(spark: SparkSession, tables_dir: str, household_t
     enriched = _enriched(spark, tables_dir, profile)
     cols = [c for c in ("client_id", "family_name", "age", "start_date", "end_date", "household_type")
             if c in enriched.columns]
-    return enriched.where(F.col("household_type") == household_type).select(*cols)
+    return select_episodes(enriched, household_type=household_type).select(*cols)
 
 
 def _counts(spark, tables_dir, column, profile):

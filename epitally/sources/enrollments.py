@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitally.sources.headers import conform_columns
 from epitally.functions.dates import DATE_FORMATS, NULL_TOKENS, null_tokens_to_null, parse_date_text
 
 _COLUMNS = [
@@ -41,6 +42,9 @@ _COLUMNS = [
 
 DATE_COLUMNS = ("start_date", "end_date")
 
+# Columns every export must carry; any other column a CSV export lacks is read as null.
+REQUIRED_COLUMNS = ("client_id", "program_name", "start_date", "end_date", "dismissal_reason")
+
 RAW_ENROLLMENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _COLUMNS])
 
 EPISODE_SCHEMA = T.StructType(
@@ -52,20 +56,25 @@ def read_raw_enrollments(spark: SparkSession, path: str, fmt: str = "parquet") -
     """Read the export as delivered, dates still text.
 
     ``fmt`` is ``parquet`` or ``csv``.  A CSV export is read by header name as
-    text and cast by name, because an explicit CSV schema binds by position.
+    text and cast by name, because an explicit CSV schema binds by position;
+    the provider's export headers are renamed to canonical names first.  Columns
+    other than :data:`REQUIRED_COLUMNS` that the CSV lacks are read as null;
+    dropping identifiers still fails if an identifier is absent.
     """
     if fmt == "parquet":
         return spark.read.schema(RAW_ENROLLMENT_SCHEMA).parquet(path)
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("escape", '"')
-               .option("multiLine", True).csv(path))
-        missing = [n for n, _ in _COLUMNS if n not in raw.columns]
+        raw = conform_columns(spark.read.option("header", True).option("escape", '"')
+                              .option("multiLine", True).csv(path))
+        missing = [n for n in REQUIRED_COLUMNS if n not in raw.columns]
         if missing:
             raise ValueError(f"enrollment CSV lacks columns {missing}")
         casts = []
         for n, t in _COLUMNS:
             c = F.col(f"`{n}`")
-            if isinstance(t, T.StringType):
+            if n not in raw.columns:
+                casts.append(F.lit(None).cast(t).alias(n))
+            elif isinstance(t, T.StringType):
                 casts.append(c.alias(n))
             else:
                 casts.append(F.expr(f"try_cast(`{n}` AS {t.simpleString()})").alias(n))
