@@ -10,14 +10,15 @@ sums over those intervals, so the job
    has at most a few hundred rows for a one-year range, however big the input;
 3. expands only those few intervals into months and sums again.
 
-Distinct counts (families, clients) cannot be summed; for them the interval
-rows are made distinct per value first, then expanded.  The month list itself
+Distinct counts (families, clients) cannot be summed; for them each value's
+distinct intervals become coverage boundaries, so nothing is expanded to
+months either (see :func:`distinct_by_month`).  The month list itself
 is generated by Spark, so months with no episode still get a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_index, month_number, month_start_from_index, validate_month_range
@@ -113,12 +114,30 @@ def sum_by_month(intervals: DataFrame, fields: tuple[str, ...], keys: tuple[str,
             .groupBy(*keys, "_m").agg(*[F.sum(n).alias(n) for n in fields]))
 
 
-def distinct_by_month(pairs: DataFrame, value: str) -> DataFrame:
-    """Exact distinct count of ``value`` per month from (value, _lo, _hi) interval rows."""
-    return (pairs.select(value, "_lo", "_hi").distinct()
-            .select(value, F.explode(F.sequence("_lo", "_hi")).alias("_m"))
-            .distinct()
-            .groupBy("_m").agg(F.count(F.lit(1)).alias("_n")))
+def distinct_by_month(pairs: DataFrame, value: str, months: DataFrame) -> DataFrame:
+    """Exact distinct count of ``value`` per month from (value, _lo, _hi) interval rows.
+
+    Without expanding intervals into months: each value's distinct intervals
+    become +1/-1 boundary events; a window over the value's own events (a few
+    per value, however many rows the value had) finds where its coverage
+    starts and stops; the starts and stops are summed per month and turned into
+    counts by a running sum over the month list, whose length is bounded by
+    the requested range.
+    """
+    bounds = F.explode(F.array(F.struct(F.col("_lo").alias("_m"), F.lit(1).alias("_d")),
+                               F.struct((F.col("_hi") + 1).alias("_m"), F.lit(-1).alias("_d"))))
+    events = (pairs.select(value, "_lo", "_hi").distinct()
+              .select(value, bounds.alias("_e")).select(value, "_e.*")
+              .groupBy(value, "_m").agg(F.sum("_d").alias("_d")))
+    w = Window.partitionBy(value).orderBy("_m")
+    covered = (F.sum("_d").over(w) > 0).cast("long")
+    changes = (events.select(value, "_m", covered.alias("_cov"))
+               .select("_m", (F.col("_cov") - F.coalesce(F.lag("_cov").over(w), F.lit(0).cast("long")))
+                       .alias("_g"))
+               .groupBy("_m").agg(F.sum("_g").alias("_g")))
+    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (months.select("_m").join(changes, "_m", "left")
+            .select("_m", F.sum(F.coalesce("_g", F.lit(0).cast("long"))).over(running).alias("_n")))
 
 
 def active_family_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile) -> DataFrame:
@@ -136,7 +155,7 @@ def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Prof
     out = months.join(sums, "_m", "left")
     cols = report_columns(p)
     if "active_families" in cols:
-        fams = distinct_by_month(active_family_intervals(enriched, first, last, p), "family_name")
+        fams = distinct_by_month(active_family_intervals(enriched, first, last, p), "family_name", months)
         out = out.join(fams.withColumnRenamed("_n", "active_families"), "_m", "left")
     figures = {n: F.coalesce(F.col(n), F.lit(0).cast("long")) for n in FIELDS if n in cols}
     figures["mean_days_to_housing"] = F.when(
@@ -178,9 +197,9 @@ def snapshot_reconciliation(enriched: DataFrame, first: Month, last: Month, prof
     """Per month: active, exited and both rows, snapshot rows and distinct snapshot clients."""
     intervals = month_intervals(enriched, first, last, profile, keys=("client_id",))
     sums = sum_by_month(intervals, ("active_rows", "exited_rows", "both_rows"))
-    clients = distinct_by_month(
-        intervals.where((F.col("active_rows") + F.col("exited_rows")) > 0), "client_id")
     months = month_list(enriched.sparkSession, first, last)
+    clients = distinct_by_month(
+        intervals.where((F.col("active_rows") + F.col("exited_rows")) > 0), "client_id", months)
     z = F.lit(0).cast("long")
     out = months.join(sums, "_m", "left").join(clients, "_m", "left")
     return out.select(
