@@ -212,15 +212,23 @@ def snapshot_reconciliation(enriched: DataFrame, first: Month, last: Month, prof
 
 
 def approx_active_clients_by_month(enriched: DataFrame, first: Month, last: Month, profile: Profile | str,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct clients active per month (HyperLogLog++ sketches)."""
+                                   lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct clients active per month, from mergeable HyperLogLog sketches.
+
+    One sketch is built per distinct active-run interval (partial aggregation
+    on every task, so a client with many rows costs nothing extra); the few
+    interval sketches are then merged per month.  ``lg_config_k`` = 14 keeps
+    the relative standard error under one percent.
+    """
     runs = (month_intervals(enriched, first, last, profile, keys=("client_id",))
-            .where(F.col("active_rows") > 0).select("client_id", "_lo", "_hi").distinct())
-    est = (runs.select("client_id", F.explode(F.sequence("_lo", "_hi")).alias("_m"))
-           .groupBy("_m").agg(F.approx_count_distinct("client_id", rsd).alias("_est")))
+            .where(F.col("active_rows") > 0))
+    sketches = runs.groupBy("_lo", "_hi").agg(F.hll_sketch_agg("client_id", lg_config_k).alias("_sk"))
+    per_month = (sketches.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"), "_sk")
+                 .groupBy("_m").agg(F.hll_union_agg("_sk").alias("_sk")))
     months = month_list(enriched.sparkSession, first, last)
-    return months.join(est, "_m", "left").select(
-        "report_month", F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("active_clients_estimate"))
+    return months.join(per_month, "_m", "left").select(
+        "report_month",
+        F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("double").alias("active_clients_estimate"))
 
 
 def approx_days_to_housing_quantiles(enriched: DataFrame, first: Month, last: Month, accuracy: int = 10_000
