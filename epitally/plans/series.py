@@ -105,15 +105,24 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
             .where(F.col("_lo") <= F.col("_hi")))
 
 
-def sum_by_month(intervals: DataFrame, fields: tuple[str, ...], keys: tuple[str, ...] = ()) -> DataFrame:
-    """Sum indicator columns per distinct interval, expand intervals to months, sum again."""
-    per_interval = (intervals.groupBy(*keys, "_lo", "_hi")
-                    .agg(*[F.sum(n).alias(n) for n in fields]))
+def interval_sums(intervals: DataFrame, fields: tuple[str, ...], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Indicator sums per distinct interval (and key): a partial aggregate with a tiny output."""
+    return intervals.groupBy(*keys, "_lo", "_hi").agg(*[F.sum(n).alias(n) for n in fields])
+
+
+def expand_interval_sums(per_interval: DataFrame, fields: tuple[str, ...], keys: tuple[str, ...] = ()
+                         ) -> DataFrame:
+    """Expand per-interval sums to months and sum again."""
     return (per_interval
             .select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("_m"), *fields)
             .groupBy(*keys, "_m").agg(*[F.sum(n).alias(n) for n in fields]))
 
 
+def sum_by_month(intervals: DataFrame, fields: tuple[str, ...], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum indicator columns per distinct interval, expand intervals to months, sum again."""
+    return expand_interval_sums(interval_sums(intervals, fields, keys), fields, keys)
+
+
 def distinct_by_month(pairs: DataFrame, value: str, months: DataFrame) -> DataFrame:
     """Exact distinct count of ``value`` per month from (value, _lo, _hi) interval rows.
 
@@ -140,22 +149,24 @@ def distinct_by_month(pairs: DataFrame, value: str, months: DataFrame) -> DataFr
             .select("_m", F.sum(F.coalesce("_g", F.lit(0).cast("long"))).over(running).alias("_n")))
 
 
-def active_family_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile) -> DataFrame:
+def active_family_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile,
+                            keys: tuple[str, ...] = ()) -> DataFrame:
     fam = enriched.where((F.col("household_type") == profile.family_label) & F.col("family_name").isNotNull())
-    return (month_intervals(fam, first, last, profile, keys=("family_name",))
+    return (month_intervals(fam, first, last, profile, keys=(*keys, "family_name"))
             .where(F.col("active_rows") > 0))
 
 
-def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
-    """The profile's monthly report for every month from ``first`` to ``last``."""
+def series_from_parts(per_interval: DataFrame, family_pairs: DataFrame | None, months: DataFrame,
+                      profile: Profile | str) -> DataFrame:
+    """Assemble the report rows from per-interval sums and, for profiles that count active
+    families, the (family_name, _lo, _hi) intervals of active family rows."""
     p = get_profile(profile)
-    spark = enriched.sparkSession
-    months = month_list(spark, first, last)
-    sums = sum_by_month(month_intervals(enriched, first, last, p), FIELDS)
+    sums = expand_interval_sums(per_interval.groupBy("_lo", "_hi").agg(*[F.sum(n).alias(n) for n in FIELDS]),
+                                FIELDS)
     out = months.join(sums, "_m", "left")
     cols = report_columns(p)
     if "active_families" in cols:
-        fams = distinct_by_month(active_family_intervals(enriched, first, last, p), "family_name", months)
+        fams = distinct_by_month(family_pairs, "family_name", months)
         out = out.join(fams.withColumnRenamed("_n", "active_families"), "_m", "left")
     figures = {n: F.coalesce(F.col(n), F.lit(0).cast("long")) for n in FIELDS if n in cols}
     figures["mean_days_to_housing"] = F.when(
@@ -165,6 +176,25 @@ def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Prof
     return out.select("report_month", *[figures[n].alias(n) for n in cols[1:]])
 
 
+def series_parts(enriched: DataFrame, first: Month, last: Month, profile: Profile | str,
+                 keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame | None]:
+    """Per-interval sums and family intervals of enriched episodes, optionally per key."""
+    p = get_profile(profile)
+    per_interval = interval_sums(month_intervals(enriched, first, last, p, keys=keys), FIELDS, keys)
+    family_pairs = None
+    if "active_families" in report_columns(p):
+        family_pairs = (active_family_intervals(enriched, first, last, p, keys=keys)
+                        .select(*keys, "family_name", "_lo", "_hi").distinct())
+    return per_interval, family_pairs
+
+
+def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
+    """The profile's monthly report for every month from ``first`` to ``last``."""
+    months = month_list(enriched.sparkSession, first, last)
+    per_interval, family_pairs = series_parts(enriched, first, last, profile)
+    return series_from_parts(per_interval, family_pairs, months, profile)
+
+
 def monthly_report_by_household_type(enriched: DataFrame, first: Month, last: Month,
                                      profile: Profile | str) -> DataFrame:
     """Active, inflow and exit figures per month and household type (null type its own group)."""
