@@ -77,3 +77,20 @@ def test_client_filter_reaches_the_scan(spark):
     df = jobs.client_history_lookup(spark, data_dir("sf0.001"), client_id=10000025)
     scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "enrollments" in line]
     assert scans and all("EqualTo(client_id,10000025)" in line for line in scans)
+
+
+READ_ONLY_JOBS = [
+    "pool_monthly_report", "pool_alt_monthly_report", "shelter_monthly_report", "composition_monthly_report",
+    "composition_episode_history", "earliest_per_client", "monthly_series_report", "monthly_client_status",
+    "snapshot_reconciliation", "approx_active_clients_by_month", "approx_days_to_housing_quantiles",
+    "validate_enrollments", "unparsed_date_text", "unmapped_exit_reasons", "unmapped_programs",
+    "chronic_code_vs_roster", "household_composition", "client_summary", "monthly_report_by_household_type",
+]
+
+
+def test_no_python_in_any_plan(spark):
+    for name in READ_ONLY_JOBS:
+        plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert marker not in plan, (name, marker)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
