@@ -447,3 +447,7 @@ YOUTH_HOUSEHOLD_SIZE_COUNTS_SQL = _with(
 ACTIVE_RELATIONSHIP_COUNTS_SQL = _with(
     "pool_alt", f"SELECT relationship, count(*) AS rows FROM enriched WHERE {_active(_E)} "
                 "AND relationship IS NOT NULL GROUP BY relationship ORDER BY rows DESC, relationship ASC")
+MONTHLY_EXIT_REASONS_SQL = (
+    enriched_ctes("pool") + ",\n" + _months_cte() + "\nSELECT m.s AS report_month, x.dismissal_reason, "
+    "x.exit_category, count(*) AS exits FROM months m JOIN enriched x ON x.end_date BETWEEN m.s AND m.e "
+    "GROUP BY m.s, x.dismissal_reason, x.exit_category")

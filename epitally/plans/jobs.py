@@ -496,3 +496,10 @@ def active_relationship_counts(spark: SparkSession, tables_dir: str, year: int =
     """Active rows of the month per relationship to the head of household, largest first."""
     active = cohorts.active_cohort(_enriched(spark, tables_dir, profile), year, month)
     return counts.value_counts(active, "relationship")
+
+
+def monthly_exit_reasons(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                         first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Exited rows per month and raw dismissal reason, with the exit category each received."""
+    validate_month_range(first, last)
+    return S.monthly_exit_reasons(_enriched(spark, tables_dir, profile), first, last)

@@ -278,3 +278,19 @@ def approx_days_to_housing_quantiles(enriched: DataFrame, first: Month, last: Mo
         "report_month", "housed_exits",
         F.col("_q")[0].cast("double").alias("median_days"),
         F.col("_q")[1].cast("double").alias("p90_days"))
+
+
+def monthly_exit_reasons(enriched: DataFrame, first: Month, last: Month) -> DataFrame:
+    """Exited rows per month, raw dismissal reason and the category it was given.
+
+    Shows which reasons -- including unmapped ones, whose category is null --
+    drive each month's exit figures.
+    """
+    f, l_ = month_number(*first), month_number(*last)
+    e_m = month_index("end_date")
+    exits = (enriched.where(F.col("end_date").isNotNull())
+             .select(e_m.alias("_m"), "dismissal_reason", "exit_category")
+             .where(F.col("_m").between(f, l_))
+             .groupBy("_m", "dismissal_reason", "exit_category").agg(F.count(F.lit(1)).alias("exits")))
+    months = month_list(enriched.sparkSession, first, last)
+    return exits.join(F.broadcast(months), "_m").select("report_month", "dismissal_reason", "exit_category", "exits")
