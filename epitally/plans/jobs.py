@@ -456,7 +456,7 @@ def streaming_enrollment_ingest(spark: SparkSession, tables_dir: str, out_dir: s
     out_dir = out_dir or job_folder(spark, "streaming_enrollment_ingest", tables_dir)
     stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
     ST.wait_all(ST.start_enrollment_ingest(spark, stream, _inputs(spark, tables_dir).programs, out_dir, profile))
-    return spark.read.parquet(os.path.join(out_dir, "episodes")).select(
+    return ST.read_batches(spark, os.path.join(out_dir, "episodes")).select(
         "client_id", "program_name", "start_date", "end_date", "dismissal_reason", "veteran_status",
         "chronic_code", "age", "updated_at")
 

@@ -55,11 +55,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+# Bumped whenever the files a job keeps between runs change shape, so that a
+# new version never resumes from state written by an older one.
+OUTPUT_LAYOUT = 2
+
+
 def job_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A stable folder for one job over one input, under the work root.
 
     The folder name includes a digest of the inputs so that different exports
     never share state, while a rerun over the same export resumes in place.
     """
-    digest = hashlib.sha1("|".join(map(str, key_parts)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("|".join(map(str, (OUTPUT_LAYOUT, *key_parts))).encode()).hexdigest()[:16]
     return os.path.join(work_root(spark), "epitally", job, digest)
