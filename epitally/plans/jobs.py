@@ -60,24 +60,29 @@ def read_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per client the roster marks exactly ``CH``, with chronic_alt ``Yes``."""
     return roster.clean_roster(read_chronic_roster(spark, tables_dir))
 
 
 def drop_identifiers(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Parsed episodes without the profile's identifying columns; fails if one is missing."""
     return prepare.drop_identifiers(_inputs(spark, tables_dir).parsed, profile)
 
 
 def dedupe_enrollments(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """The profile's distinct episodes: identifiers dropped, copies removed, null ids set aside."""
     return E.episodes_of(_inputs(spark, tables_dir), profile)
 
 
 def duplicate_record_report(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Groups of identical identifier-dropped rows that de-duplication collapses, with their copy counts."""
     return prepare.duplicate_record_report(_inputs(spark, tables_dir).parsed, profile)
 
 
 # --- classification -------------------------------------------------------
 
 def household_type_by_program(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
+    """Household type of each pool or pool_alt episode from the rule set's program lookup."""
     if ruleset not in ("pool", "pool_alt"):
         raise ValueError("household typing by program alone applies to pool and pool_alt")
     inp = _inputs(spark, tables_dir)
@@ -86,16 +91,19 @@ def household_type_by_program(spark: SparkSession, tables_dir: str, ruleset: str
 
 
 def shelter_household_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shelter household type: program lookup, then heads of household aged 18-24 become Youth."""
     inp = _inputs(spark, tables_dir)
     typed = E.typed_episodes(E.episodes_of(inp, "shelter"), inp.programs, "shelter")
     return typed.select("client_id", "program_name", "age", "relationship", "start_date", "household_type")
 
 
 def household_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size (distinct clients) and oldest age of every family-name group over the whole export."""
     return _household_composition(E.episodes_of(_inputs(spark, tables_dir), "composition"))
 
 
 def composition_household_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household type of each composition episode from its family-name group's size and oldest age."""
     inp = _inputs(spark, tables_dir)
     typed = E.typed_episodes(E.episodes_of(inp, "composition"), inp.programs, "composition")
     return typed.select("client_id", "family_name", "age", "household_size", "oldest_age", "household_type")
@@ -111,21 +119,25 @@ def _chronic(spark, tables_dir, profile):
 
 
 def chronic_status_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronic status under the pool rule: chronic program and veteran status not ``Yes``."""
     return _chronic(spark, tables_dir, "pool").select(
         "client_id", "program_name", "veteran_status", "start_date", "chronic_status")
 
 
 def chronic_status_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronic status under the strict rule: chronic program and veteran status exactly ``No``."""
     return _chronic(spark, tables_dir, "pool_alt").select(
         "client_id", "program_name", "veteran_status", "start_date", "chronic_status")
 
 
 def chronic_status_from_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chronic status from the export's own chronic code (``CH`` only)."""
     return _chronic(spark, tables_dir, "shelter").select(
         "client_id", "chronic_code", "start_date", "chronic_status")
 
 
 def exit_categories(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Exit category of each episode's dismissal reason, with the move-in and inactive dates it implies."""
     p = get_profile(profile)
     inp = _inputs(spark, tables_dir)
     out = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
@@ -141,57 +153,69 @@ def _roster_flags(spark, tables_dir):
 
 
 def chronic_roster_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every episode with chronic_alt ``Yes`` when its client is on the cleaned roster."""
     return _roster_flags(spark, tables_dir).select(
         "client_id", "program_name", "start_date", "end_date", "chronic_code", "chronic_alt")
 
 
 def rostered_client_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the episodes of clients on the cleaned roster, each once."""
     inp = _inputs(spark, tables_dir)
     return roster.rostered_episodes(E.episodes_of(inp, "roster_main"), roster.clean_roster(inp.roster)).select(
         "client_id", "program_name", "start_date", "end_date", "dismissal_reason")
 
 
 def chronic_code_vs_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Episodes per combination of the export's chronic code and the roster flag."""
     return roster.chronic_code_vs_roster(_roster_flags(spark, tables_dir))
 
 
 # --- enriched history -----------------------------------------------------
 
 def pool_episode_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched pool episodes: household type, counters, chronic status, exit category, history dates."""
     return _enriched(spark, tables_dir, "pool")
 
 
 def pool_alt_episode_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched pool_alt episodes (pool_alt programs, Family label, strict chronic rule)."""
     return _enriched(spark, tables_dir, "pool_alt")
 
 
 def shelter_episode_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched shelter episodes (youth override, chronic code, second exit lookup)."""
     return _enriched(spark, tables_dir, "shelter")
 
 
 def composition_episode_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched composition episodes (households typed by members, chronic code)."""
     return _enriched(spark, tables_dir, "composition")
 
 
 def client_episode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct episodes per client."""
     return history.client_episode_counts(E.episodes_of(_inputs(spark, tables_dir), "pool"))
 
 
 def client_household_episode_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episodes per client and household type -- the counter that decides returns."""
     inp = _inputs(spark, tables_dir)
     return history.client_household_episode_counts(
         E.typed_episodes(E.episodes_of(inp, profile), inp.programs, profile))
 
 
 def first_identified_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's earliest start date."""
     return history.first_identified_by_client(E.episodes_of(_inputs(spark, tables_dir), "pool"))
 
 
 def return_to_active_episodes(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episodes that count as a return to active homelessness, with the counters behind them."""
     return history.return_to_active_episodes(_enriched(spark, tables_dir, profile))
 
 
 def most_recent_outcomes(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Each client's latest move-in and inactive dates over the whole export."""
     inp = _inputs(spark, tables_dir)
     p = get_profile(profile)
     classified = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
@@ -199,6 +223,7 @@ def most_recent_outcomes(spark: SparkSession, tables_dir: str, profile: str = "p
 
 
 def client_summary(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """One row per client: episodes, first and last start, open episodes, returns, outcomes."""
     return history.client_summary(_enriched(spark, tables_dir, profile))
 
 
@@ -218,6 +243,7 @@ def client_history_lookup(spark: SparkSession, tables_dir: str, client_id: int |
 
 def episodes_by_household_type(spark: SparkSession, tables_dir: str, household_type: str = "Youth",
                                profile: str = "composition") -> DataFrame:
+    """Enriched episodes of one household type."""
     enriched = _enriched(spark, tables_dir, profile)
     cols = [c for c in ("client_id", "family_name", "age", "start_date", "end_date", "household_type")
             if c in enriched.columns]
@@ -229,18 +255,22 @@ def _counts(spark, tables_dir, column, profile):
 
 
 def household_type_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episode rows per household type, largest first."""
     return _counts(spark, tables_dir, "household_type", profile)
 
 
 def exit_category_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episode rows per exit category, largest first."""
     return _counts(spark, tables_dir, "exit_category", profile)
 
 
 def chronic_status_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episode rows per chronic status, largest first."""
     return _counts(spark, tables_dir, "chronic_status", profile)
 
 
 def household_counter_distribution(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Episode rows per value of the client-and-household counter, largest first."""
     return _counts(spark, tables_dir, "client_household_episodes", profile)
 
 
@@ -252,45 +282,54 @@ _COHORT_COLUMNS = ["client_id", "program_name", "start_date", "end_date", "house
 
 def active_cohort(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                   profile: str = "pool") -> DataFrame:
+    """Episodes open at the end of the month (inverted end dates count as open)."""
     return cohorts.active_cohort(_enriched(spark, tables_dir, profile), year, month).select(*_COHORT_COLUMNS)
 
 
 def exited_cohort(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                   profile: str = "pool") -> DataFrame:
+    """Episodes that ended within the month."""
     return cohorts.exited_cohort(_enriched(spark, tables_dir, profile), year, month).select(*_COHORT_COLUMNS)
 
 
 def monthly_snapshot_rows(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                           profile: str = "pool") -> DataFrame:
+    """The month's snapshot at episode grain, tagged active or exited."""
     snap = cohorts.monthly_snapshot(_enriched(spark, tables_dir, profile), year, month)
     return snap.select(*_COHORT_COLUMNS, "cohort")
 
 
 def earliest_per_client(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                         profile: str = "shelter") -> DataFrame:
+    """One snapshot row per client: earliest start, with a fixed tie order."""
     snap = cohorts.monthly_snapshot(_enriched(spark, tables_dir, profile), year, month)
     return cohorts.earliest_per_client(snap).select(*_COHORT_COLUMNS, "cohort")
 
 
 def monthly_report(spark: SparkSession, tables_dir: str, profile: str, year: int = 2024,
                    month: int = 3) -> DataFrame:
+    """A profile's monthly figures in one row."""
     return R.monthly_report(_enriched(spark, tables_dir, profile), year, month, profile)
 
 
 def pool_monthly_report(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """The pool profile's monthly figures in one row."""
     return monthly_report(spark, tables_dir, "pool", year, month)
 
 
 def pool_alt_monthly_report(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """The pool_alt profile's monthly figures, with snapshot inflow, children and families."""
     return monthly_report(spark, tables_dir, "pool_alt", year, month)
 
 
 def shelter_monthly_report(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """The shelter profile's monthly figures, counted over episode rows."""
     return monthly_report(spark, tables_dir, "shelter", year, month)
 
 
 def composition_monthly_report(spark: SparkSession, tables_dir: str, year: int = 2024,
                                month: int = 3) -> DataFrame:
+    """The composition profile's monthly figures in one row."""
     return monthly_report(spark, tables_dir, "composition", year, month)
 
 
@@ -300,42 +339,52 @@ def _figures(spark, tables_dir, profile, year, month, names):
 
 def criteria_exits_by_population(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                                  profile: str = "shelter") -> DataFrame:
+    """Exits for no longer meeting population criteria in seven overlapping groups."""
     return R.criteria_exits_by_population(_enriched(spark, tables_dir, profile), year, month, profile)
 
 
 def actively_homeless(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Active rows and criteria exits of the month, side by side."""
     return _figures(spark, tables_dir, profile, year, month, ["active_rows", "criteria_exits"])
 
 
 def housing_placements(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Exits into housing within the month."""
     return _figures(spark, tables_dir, profile, year, month, ["housing_placements"])
 
 
 def moved_to_inactive(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Exits to inactive within the month."""
     return _figures(spark, tables_dir, profile, year, month, ["moved_to_inactive"])
 
 
 def inflow_active(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Active rows that started within the month."""
     return _figures(spark, tables_dir, profile, year, month, ["inflow_active"])
 
 
 def inflow_snapshot(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
+    """Active and exited rows that started within the month."""
     return _figures(spark, tables_dir, profile, year, month, ["inflow_snapshot"])
 
 
 def mean_days_to_housing(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Mean days from start to housing exit over the month's housed exits."""
     return _figures(spark, tables_dir, profile, year, month, ["mean_days_to_housing"])
 
 
 def returned_to_active(spark, tables_dir, year=2024, month=3, profile="pool"):
+    """Active rows whose return-to-active date falls in the month."""
     return _figures(spark, tables_dir, profile, year, month, ["returned_to_active"])
 
 
 def active_children(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
+    """Active rows of children."""
     return _figures(spark, tables_dir, profile, year, month, ["active_children"])
 
 
 def active_families(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
+    """Distinct family names among active family rows."""
     return _figures(spark, tables_dir, profile, year, month, ["active_families"])
 
 
@@ -343,38 +392,45 @@ def active_families(spark, tables_dir, year=2024, month=3, profile="pool_alt"):
 
 def monthly_series_report(spark: SparkSession, tables_dir: str, profile: str = "pool",
                           first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """The profile's monthly report for every month of a range, empty months included."""
     validate_month_range(first, last)
     return S.monthly_series(_enriched(spark, tables_dir, profile), first, last, profile)
 
 
 def monthly_report_by_household_type(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                      first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Monthly active, inflow and exit figures per household type over a range."""
     return S.monthly_report_by_household_type(_enriched(spark, tables_dir, profile), first, last, profile)
 
 
 def monthly_client_status(spark: SparkSession, tables_dir: str, profile: str = "pool",
                           first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Per client and month of a range: active rows, exited rows and a status label."""
     return S.monthly_client_status(_enriched(spark, tables_dir, profile), first, last, profile)
 
 
 def snapshot_reconciliation(spark: SparkSession, tables_dir: str, profile: str = "pool",
                             first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Per month: active, exited and both rows, snapshot rows and distinct snapshot clients."""
     return S.snapshot_reconciliation(_enriched(spark, tables_dir, profile), first, last, profile)
 
 
 def approx_active_clients_by_month(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                    first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Estimated distinct clients active in each month of a range."""
     return S.approx_active_clients_by_month(_enriched(spark, tables_dir, profile), first, last, profile)
 
 
 def approx_days_to_housing_quantiles(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                      first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Approximate median and 90th percentile of days to housing per month."""
     return S.approx_days_to_housing_quantiles(_enriched(spark, tables_dir, profile), first, last)
 
 
 # --- data quality ---------------------------------------------------------
 
 def validate_enrollments(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
+    """One row per parsed row and reporting problem (null id, unknown program, null start, inverted dates)."""
     inp = _inputs(spark, tables_dir)
     p = profile_for_ruleset(ruleset)
     return quality.validate_enrollments(
@@ -384,22 +440,26 @@ def validate_enrollments(spark: SparkSession, tables_dir: str, ruleset: str = "p
 
 
 def unparsed_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw date texts that are present but parse to no date, per column."""
     return quality.unparsed_date_text(read_raw_enrollments(spark, table_path(tables_dir, "enrollments")))
 
 
 def unmapped_exit_reasons(spark: SparkSession, tables_dir: str, version: str = "v1") -> DataFrame:
+    """Dismissal reasons the exit lookup does not map to an outcome, per program."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_exit_reasons(E.episodes_of(inp, profile_for_exit_lookup(version)),
                                          exit_lookup(inp.exit_reasons, version))
 
 
 def unmapped_programs(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
+    """Programs the rule set's lookup does not list, with episode and client counts."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_programs(E.episodes_of(inp, profile_for_ruleset(ruleset)),
                                      program_lookup(inp.programs, ruleset))
 
 
 def exit_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reasons added, dropped or recategorised between the two exit lookups, or listed twice."""
     return quality.exit_lookup_changes(_inputs(spark, tables_dir).exit_reasons)
 
 
@@ -463,6 +523,7 @@ def streaming_enrollment_ingest(spark: SparkSession, tables_dir: str, out_dir: s
 
 def streaming_distinct_episodes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 profile: str = "pool") -> DataFrame:
+    """Stream the export files into the distinct episode set; returns it once caught up."""
     out_dir = out_dir or job_folder(spark, "streaming_distinct_episodes", tables_dir, profile)
     stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
     ST.wait_all([ST.start_distinct_episodes(spark, stream, out_dir, profile)])
@@ -472,6 +533,7 @@ def streaming_distinct_episodes(spark: SparkSession, tables_dir: str, out_dir: s
 
 def streaming_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                              profile: str = "pool", first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Keep the monthly series current as export files stream in; returns it once caught up."""
     validate_month_range(first, last)
     out_dir = out_dir or job_folder(spark, "streaming_monthly_report", tables_dir, profile, first, last)
     stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
