@@ -18,3 +18,10 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_RO
     """
     n = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def lookup_for_join(lookup: DataFrame, known_small: bool | None = None) -> DataFrame:
+    """Broadcast-mark a lookup: by a bound already checked by the caller, or by counting it now."""
+    if known_small is None:
+        return bounded_broadcast(lookup)
+    return F.broadcast(lookup) if known_small else lookup

@@ -8,8 +8,10 @@ later episode can change an older row's counters and "most recent" dates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.operators.classify import (
     attach_program_lookup,
@@ -20,6 +22,7 @@ from epitally.operators.classify import (
     youth_override,
 )
 from epitally.operators.history import attach_history
+from epitally.operators.joins import MAX_BROADCAST_LOOKUP_ROWS
 from epitally.operators.households import attach_household_composition
 from epitally.operators.prepare import profile_episodes
 from epitally.profiles import (
@@ -46,6 +49,17 @@ class Inputs:
     programs: DataFrame
     exit_reasons: DataFrame
 
+    @cached_property
+    def lookups_small(self) -> bool:
+        """Whether both lookup tables together fit the broadcast bound.
+
+        Checked once, in one small job; every lookup derived from them (one
+        rule set, one version, keys made unique) is no larger.
+        """
+        both = (self.programs.select(F.lit(1).alias("_x"))
+                .unionByName(self.exit_reasons.select(F.lit(1).alias("_x"))))
+        return both.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() <= MAX_BROADCAST_LOOKUP_ROWS
+
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
         return cls(
@@ -56,35 +70,36 @@ class Inputs:
         )
 
 
-def typed_episodes(episodes: DataFrame, programs: DataFrame, profile: Profile | str) -> DataFrame:
+def typed_episodes(episodes: DataFrame, programs: DataFrame, profile: Profile | str,
+                   known_small: bool | None = None) -> DataFrame:
     """Household type (and chronic-program flag) by the profile's household rule."""
     p = get_profile(profile)
     if p.household_rule == HOUSEHOLD_FROM_COMPOSITION:
         out = household_from_composition(attach_household_composition(episodes),
                                          youth_max_age=p.youth_max_age, family_label=p.family_label)
         return out
-    out = attach_program_lookup(episodes, program_lookup(programs, p.ruleset))
+    out = attach_program_lookup(episodes, program_lookup(programs, p.ruleset), known_small)
     if p.household_rule == HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE:
         out = youth_override(out, p.youth_min_age, p.youth_max_age)
     return out
 
 
 def classified_episodes(episodes: DataFrame, programs: DataFrame, exit_reasons: DataFrame,
-                        profile: Profile | str) -> DataFrame:
+                        profile: Profile | str, known_small: bool | None = None) -> DataFrame:
     """Typed episodes plus chronic status, exit category and outcome dates."""
     p = get_profile(profile)
-    out = typed_episodes(episodes, programs, p)
+    out = typed_episodes(episodes, programs, p, known_small)
     out = chronic_status(out, p.chronic_rule)
-    out = classify_exit(out, exit_lookup(exit_reasons, p.exit_lookup))
+    out = classify_exit(out, exit_lookup(exit_reasons, p.exit_lookup), known_small)
     return outcome_dates(out)
 
 
 def enrich(episodes: DataFrame, programs: DataFrame, exit_reasons: DataFrame,
-           profile: Profile | str) -> DataFrame:
+           profile: Profile | str, known_small: bool | None = None) -> DataFrame:
     """The enriched episodes of a profile, columns in a fixed order."""
     p = get_profile(profile)
     base_columns = list(episodes.columns)
-    out = attach_history(classified_episodes(episodes, programs, exit_reasons, p))
+    out = attach_history(classified_episodes(episodes, programs, exit_reasons, p, known_small))
     extra = ["household_size", "oldest_age"] if p.household_rule == HOUSEHOLD_FROM_COMPOSITION else []
     return out.select(*base_columns, *extra, *DERIVED_COLUMNS)
 
@@ -94,4 +109,5 @@ def episodes_of(inputs: Inputs, profile: Profile | str) -> DataFrame:
 
 
 def enriched_episodes(inputs: Inputs, profile: Profile | str) -> DataFrame:
-    return enrich(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile)
+    return enrich(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile,
+                  inputs.lookups_small)

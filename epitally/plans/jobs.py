@@ -86,14 +86,15 @@ def household_type_by_program(spark: SparkSession, tables_dir: str, ruleset: str
     if ruleset not in ("pool", "pool_alt"):
         raise ValueError("household typing by program alone applies to pool and pool_alt")
     inp = _inputs(spark, tables_dir)
-    typed = attach_program_lookup(E.episodes_of(inp, ruleset), program_lookup(inp.programs, ruleset))
+    typed = attach_program_lookup(E.episodes_of(inp, ruleset), program_lookup(inp.programs, ruleset),
+                                  inp.lookups_small)
     return typed.select("client_id", "program_name", "start_date", "end_date", "household_type")
 
 
 def shelter_household_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shelter household type: program lookup, then heads of household aged 18-24 become Youth."""
     inp = _inputs(spark, tables_dir)
-    typed = E.typed_episodes(E.episodes_of(inp, "shelter"), inp.programs, "shelter")
+    typed = E.typed_episodes(E.episodes_of(inp, "shelter"), inp.programs, "shelter", inp.lookups_small)
     return typed.select("client_id", "program_name", "age", "relationship", "start_date", "household_type")
 
 
@@ -114,7 +115,7 @@ def _chronic(spark, tables_dir, profile):
     inp = _inputs(spark, tables_dir)
     eps = E.episodes_of(inp, p)
     if p.ruleset is not None:
-        eps = attach_program_lookup(eps, program_lookup(inp.programs, p.ruleset))
+        eps = attach_program_lookup(eps, program_lookup(inp.programs, p.ruleset), inp.lookups_small)
     return chronic_status(eps, p.chronic_rule)
 
 
@@ -140,7 +141,8 @@ def exit_categories(spark: SparkSession, tables_dir: str, profile: str = "pool")
     """Exit category of each episode's dismissal reason, with the move-in and inactive dates it implies."""
     p = get_profile(profile)
     inp = _inputs(spark, tables_dir)
-    out = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
+    out = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup),
+                                      inp.lookups_small))
     return out.select("client_id", "start_date", "end_date", "dismissal_reason", "exit_category",
                       "move_in_date", "inactive_date")
 
@@ -201,7 +203,7 @@ def client_household_episode_counts(spark: SparkSession, tables_dir: str, profil
     """Episodes per client and household type -- the counter that decides returns."""
     inp = _inputs(spark, tables_dir)
     return history.client_household_episode_counts(
-        E.typed_episodes(E.episodes_of(inp, profile), inp.programs, profile))
+        E.typed_episodes(E.episodes_of(inp, profile), inp.programs, profile, inp.lookups_small))
 
 
 def first_identified_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +220,8 @@ def most_recent_outcomes(spark: SparkSession, tables_dir: str, profile: str = "p
     """Each client's latest move-in and inactive dates over the whole export."""
     inp = _inputs(spark, tables_dir)
     p = get_profile(profile)
-    classified = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
+    classified = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup),
+                                             inp.lookups_small))
     return history.most_recent_outcomes(classified)
 
 
@@ -436,7 +439,7 @@ def validate_enrollments(spark: SparkSession, tables_dir: str, ruleset: str = "p
     return quality.validate_enrollments(
         inp.parsed, program_lookup(inp.programs, ruleset),
         youth_override=p.household_rule == HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
-        min_age=p.youth_min_age, max_age=p.youth_max_age)
+        min_age=p.youth_min_age, max_age=p.youth_max_age, known_small=inp.lookups_small)
 
 
 def unparsed_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,14 +451,14 @@ def unmapped_exit_reasons(spark: SparkSession, tables_dir: str, version: str = "
     """Dismissal reasons the exit lookup does not map to an outcome, per program."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_exit_reasons(E.episodes_of(inp, profile_for_exit_lookup(version)),
-                                         exit_lookup(inp.exit_reasons, version))
+                                         exit_lookup(inp.exit_reasons, version), inp.lookups_small)
 
 
 def unmapped_programs(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
     """Programs the rule set's lookup does not list, with episode and client counts."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_programs(E.episodes_of(inp, profile_for_ruleset(ruleset)),
-                                     program_lookup(inp.programs, ruleset))
+                                     program_lookup(inp.programs, ruleset), inp.lookups_small)
 
 
 def exit_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
