@@ -26,10 +26,18 @@ def parse_date_text(col: Column | str, formats: Sequence[str] = DATE_FORMATS) ->
     return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(col: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Turn the export's missing-value tokens into null; other text is kept as is."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    if isinstance(col, str):
+        # One SQL expression per column keeps plan building cheap on wide exports.
+        name = "`" + col.replace("`", "``") + "`"
+        listed = ", ".join(_sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
 
 
 def validate_month(year: int, month: int) -> None:
