@@ -59,7 +59,7 @@ def _ep(row, name, cid, prog, vet, start, end, reason):
             "end_date": end, "dismissal_reason": reason, "program_id": "X", "site_id": "S", "_row": row}
 
 
-# Pool episodes for reporting month 2023-06 (row numbers are for reference in the tests).
+# Pool episodes for reporting month 2023-06 (row numbers let the tests name rows).
 POOL_EPISODES = [
     _ep(1, "p1", 1, SA, "No", "2023-01-10", None, None),
     _ep(2, "P1", 1, SA, "No", "2023-01-10", None, None),          # alias copy of row 1
