@@ -64,6 +64,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result."""
     args = _parser().parse_args(argv)
     if args.command == "snapshot" and not args.out:
         print("snapshot needs --out", file=sys.stderr)

@@ -41,6 +41,7 @@ def null_tokens_to_null(col: Column | str, tokens: Sequence[str] = NULL_TOKENS)
 
 
 def validate_month(year: int, month: int) -> None:
+    """Reject a month that is not an integer year and month 1-12."""
     if not isinstance(year, int) or not isinstance(month, int):
         raise TypeError("year and month must be integers")
     if not 1 <= month <= 12:
@@ -50,6 +51,7 @@ def validate_month(year: int, month: int) -> None:
 
 
 def validate_month_range(first: tuple[int, int], last: tuple[int, int]) -> None:
+    """Reject invalid months and a range whose first month is after its last."""
     validate_month(*first)
     validate_month(*last)
     if tuple(first) > tuple(last):
@@ -71,6 +73,7 @@ def month_index(col: Column | str) -> Column:
 
 
 def month_number(year: int, month: int) -> int:
+    """Months since year 0 of a calendar month (the driver-side twin of :func:`month_index`)."""
     return year * 12 + month - 1
 
 

@@ -30,6 +30,7 @@ POPULATIONS = ("all", "single_adults", "veterans", "chronic", "chronic_veterans"
 
 
 def population_conditions(profile: Profile) -> dict[str, Column]:
+    """Row conditions of the seven criteria-exit groups, with the profile's family label."""
     vet = F.col("veteran_status") == "Yes"
     chronic = F.col("chronic_status") == "Yes"
     return {

@@ -55,25 +55,30 @@ def attach_history(df: DataFrame) -> DataFrame:
 
 
 def first_identified_by_client(episodes: DataFrame) -> DataFrame:
+    """Each client's earliest start date (null when every start is unknown)."""
     return episodes.groupBy("client_id").agg(F.min("start_date").alias("first_identified_date"))
 
 
 def client_episode_counts(episodes: DataFrame) -> DataFrame:
+    """Episode rows per client."""
     return episodes.groupBy("client_id").agg(F.count(F.lit(1)).alias("episodes"))
 
 
 def client_household_episode_counts(enriched: DataFrame) -> DataFrame:
+    """Episode rows per client and household type, a null type being its own group."""
     return (enriched.groupBy("client_id", "household_type")
             .agg(F.count(F.lit(1)).alias("episodes")))
 
 
 def most_recent_outcomes(classified: DataFrame) -> DataFrame:
+    """Each client's latest move-in and inactive dates."""
     return (classified.groupBy("client_id")
             .agg(F.max("move_in_date").alias("last_move_in_date"),
                  F.max("inactive_date").alias("last_inactive_date")))
 
 
 def return_to_active_episodes(enriched: DataFrame) -> DataFrame:
+    """Episodes with a return date, with the counters that made them returns."""
     return (enriched.where(F.col("return_date").isNotNull())
             .select("client_id", "household_type", "start_date", "end_date",
                     "first_identified_date", "client_household_episodes", "return_date"))

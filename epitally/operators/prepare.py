@@ -32,6 +32,7 @@ def dedupe_records(df: DataFrame) -> DataFrame:
 
 
 def drop_null_ids(df: DataFrame) -> DataFrame:
+    """Set rows without a client id aside (they cannot join a client's history)."""
     return df.where(F.col("client_id").isNotNull())
 
 

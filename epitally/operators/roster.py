@@ -29,5 +29,6 @@ def rostered_episodes(episodes: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def chronic_code_vs_roster(flagged: DataFrame) -> DataFrame:
+    """Episode rows per combination of the export's chronic code and the roster flag."""
     return (flagged.groupBy("chronic_code", "chronic_alt")
             .agg(F.count(F.lit(1)).alias("episodes")))

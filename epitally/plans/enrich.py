@@ -62,6 +62,7 @@ class Inputs:
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
+        """Read the four tables from one folder (lazily)."""
         return cls(
             parsed=read_enrollments(spark, table_path(tables_dir, "enrollments")),
             roster=read_chronic_roster(spark, table_path(tables_dir, "chronic_roster")),
@@ -105,9 +106,11 @@ def enrich(episodes: DataFrame, programs: DataFrame, exit_reasons: DataFrame,
 
 
 def episodes_of(inputs: Inputs, profile: Profile | str) -> DataFrame:
+    """The profile's distinct episodes of the loaded export."""
     return profile_episodes(inputs.parsed, profile)
 
 
 def enriched_episodes(inputs: Inputs, profile: Profile | str) -> DataFrame:
+    """The profile's enriched episodes of the loaded export."""
     return enrich(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile,
                   inputs.lookups_small)

@@ -54,6 +54,7 @@ PARSED = _parsed_select()
 
 
 def kept_columns(profile: Profile | str) -> list[str]:
+    """Export columns the profile keeps after dropping identifiers, in order."""
     drop = set(get_profile(profile).drop_columns)
     return [c for c in RAW_COLUMNS if c not in drop]
 
@@ -108,6 +109,7 @@ DERIVED = ["household_type", "client_episodes", "client_household_episodes", "ch
 
 
 def enriched_columns(profile: Profile | str) -> list[str]:
+    """Columns of the profile's enriched episodes, in order."""
     p = get_profile(profile)
     extra = ["household_size", "oldest_age"] if p.name == "composition" else []
     return kept_columns(p) + extra + DERIVED
@@ -176,6 +178,7 @@ def _metric_sql(p: Profile, s: str, e: str) -> dict[str, str]:
 
 
 def figures_sql(profile: str, names: list[str], year: int = 2024, month: int = 3) -> str:
+    """SQL for the named monthly figures of a profile and month."""
     p = get_profile(profile)
     s, e = _month(year, month)
     m = _metric_sql(p, s, e)
@@ -184,6 +187,7 @@ def figures_sql(profile: str, names: list[str], year: int = 2024, month: int = 3
 
 
 def report_sql(profile: str, year: int = 2024, month: int = 3) -> str:
+    """SQL for a profile's monthly report."""
     return figures_sql(profile, report_columns(get_profile(profile))[1:], year, month)
 
 
@@ -195,6 +199,7 @@ def _months_cte(first=(2023, 7), last=(2024, 6)) -> str:
 
 
 def series_sql(profile: str = "pool", first=(2023, 7), last=(2024, 6)) -> str:
+    """SQL for a profile's report over every month of a range."""
     p = get_profile(profile)
     names = report_columns(p)[1:]
     m = _metric_sql(p, "m.s", "m.e")
@@ -219,6 +224,7 @@ def _earliest_order(columns: list[str]) -> str:
 
 
 def snapshot_sql(profile: str, year: int = 2024, month: int = 3) -> str:
+    """SQL for a profile's monthly snapshot at its grain."""
     p = get_profile(profile)
     s, e = _month(year, month)
     cols = enriched_columns(p) + ["cohort"]

@@ -151,6 +151,7 @@ def distinct_by_month(pairs: DataFrame, value: str, months: DataFrame) -> DataFr
 
 def active_family_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile,
                             keys: tuple[str, ...] = ()) -> DataFrame:
+    """Active-run intervals of rows typed with the profile's family label, per family name."""
     fam = enriched.where((F.col("household_type") == profile.family_label) & F.col("family_name").isNotNull())
     return (month_intervals(fam, first, last, profile, keys=(*keys, "family_name"))
             .where(F.col("active_rows") > 0))

@@ -109,6 +109,7 @@ REPORTING_PROFILES = ("pool", "pool_alt", "shelter", "composition")
 
 
 def get_profile(profile: str | Profile) -> Profile:
+    """A profile by name (or the profile itself)."""
     if isinstance(profile, Profile):
         return profile
     try:

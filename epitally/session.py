@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "epitally", extra: dict | None = None,
                   driver_memory: str = "8g") -> SparkSession:
+    """A local session with the recommended settings and the web UI off."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")

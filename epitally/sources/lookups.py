@@ -28,10 +28,12 @@ EXIT_REASON_SCHEMA = T.StructType([
 
 
 def read_programs(spark: SparkSession, path: str) -> DataFrame:
+    """The program lookup table, read with its declared schema."""
     return spark.read.schema(PROGRAM_SCHEMA).parquet(path)
 
 
 def read_exit_reasons(spark: SparkSession, path: str) -> DataFrame:
+    """The exit-reason lookup table, read with its declared schema."""
     return spark.read.schema(EXIT_REASON_SCHEMA).parquet(path)
 
 

@@ -6,4 +6,5 @@ import os
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one input table under the tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
