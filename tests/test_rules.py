@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import fixtures as fx
 from epitally.operators import cohorts, roster
 from epitally.operators.prepare import drop_identifiers, profile_episodes
+from epitally.operators.select import select_episodes
 from epitally.plans.enrich import enrich, typed_episodes
 from epitally.plans.reports import criteria_exits_by_population, monthly_metrics, monthly_report
 from epitally.profiles import POOL, POOL_ALT, SHELTER
@@ -150,3 +151,10 @@ def test_roster_join_keeps_row_count(spark):
     assert flagged.count() == eps.count() == 10
     assert flagged.where(F.col("chronic_alt") == "Yes").count() == 3
     assert roster.rostered_episodes(eps, cleaned).count() == 3
+
+
+def test_select_episodes_matches_exactly(pool):
+    assert select_episodes(pool, client_id=10).count() == 3
+    assert select_episodes(pool, client_id=10, household_type="Single Adults").count() == 2
+    assert select_episodes(pool, household_type=None).count() == 0      # null never matches
+    assert select_episodes(pool).count() == pool.count()
