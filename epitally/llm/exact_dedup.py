@@ -98,6 +98,15 @@ def exact_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES,
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
+def without_exact_copies(docs: DataFrame) -> DataFrame:
+    """The documents with one row of each group of equal texts, all columns kept.
+
+    A row that repeats both id and text goes too.  Rows without an id stay, unless both repeat.
+    """
+    dropped = exact_copies(docs).where("not kept and doc_id is not null").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact copies among all documents: which row stays, how many share its text."""
     return exact_copies(spark.read.parquet(table_path(tables_dir, "documents")))
