@@ -6,8 +6,8 @@
    bucket the document with the most company is the hub, and each document is compared
    with its best hub only, so a bucket of n documents costs n comparisons, not n squared.
 3. Where a bucket still holds several groups after that, the documents outside its largest
-   group are compared with the members of the other groups, so no link is missed that
-   would join two groups.
+   group are compared with all others, block by block, so no link is missed that would
+   join two groups.
 
 A comparison counts the shingles shared by the two full sets.  With 32 bands of 5 values, a
 pair at similarity 0.8 stays without a common band in about 3 of a million cases, and less
@@ -30,6 +30,8 @@ from epitally.llm.shingles import band_keys, shingle_set, similarity_sketch
 from epitally.sources.tables import table_path
 
 BANDS, ROWS = 32, 5
+BLOCK = 512      # documents of a bucket compared at once
+SLICE = 4096     # shingles per matrix slice
 
 
 def sketched(docs: DataFrame, words_each: int) -> DataFrame:
@@ -69,6 +71,72 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("shared") * 100 >= percent * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """For every pair of a left and a right set, how many numbers they share.
+
+    The sets become rows of 0/1 matrices, multiplied over slices of the common numbers, so
+    memory stays bounded however large the sets are.
+    """
+    counts = np.zeros((len(left), len(right)), np.float64)
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        items, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        known = np.isin(items, common)
+        column, owner = np.searchsorted(common, items[known]), owner[known]
+        order = np.argsort(column, kind="stable")
+        sides.append((column[order], owner[order], len(sets)))
+    for start in range(0, len(common), SLICE):
+        width = min(SLICE, len(common) - start)
+        matrices = []
+        for column, owner, n in sides:
+            here = slice(*np.searchsorted(column, [start, start + width]))
+            matrix = np.zeros((n, width), np.float32)
+            matrix[owner[here], column[here] - start] = 1
+            matrices.append(matrix)
+        counts += matrices[0] @ matrices[1].T
+    return counts
+
+
+def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (``a``, ``b``) joined by a similar pair of documents in a common bucket.
+
+    ``members`` has ``band``, ``id`` and ``component``.  In buckets that hold several groups, the
+    documents outside the largest one are compared with all others, block by block: a task holds
+    two blocks of about ``BLOCK`` documents and returns only links.  Buckets with the same members
+    are compared once.
+    """
+    sizes = members.groupBy("band", "component").agg(
+        F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("mark"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mark_2"))
+    mixed = (sizes.groupBy("band")
+             .agg(F.count("*").alias("groups"), F.sum("held").alias("all_held"), F.bit_xor("mark").alias("mark"),
+                  F.bit_xor("mark_2").alias("mark_2"), F.max(F.struct("held", "component"))["component"].alias("largest"))
+             .where("groups > 1").groupBy("all_held", "mark", "mark_2")
+             .agg(F.min(F.struct("band", "largest")).alias("bucket"))
+             .select("bucket.*", F.ceil(F.col("all_held") / BLOCK).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("id", F.lit(2)), "blocks").cast("int")
+    open_ = members.join(mixed, "band").withColumn("own", own).join(sets, "id")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    asking = F.transform(every, lambda k: F.struct(F.col("own").alias("row"), k.alias("col"), F.lit(True).alias("asks")))
+    asked = F.transform(every, lambda k: F.struct(k.alias("row"), F.col("own").alias("col"), F.lit(False).alias("asks")))
+    dealt = open_.withColumn("at", F.explode(
+        F.when(F.col("component") != F.col("largest"), F.concat(asking, asked)).otherwise(asked)))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = block[block["asks"]], block[~block["asks"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        shared = shared_counts(list(left["items"]), list(right["items"]))
+        union = left["items"].map(len).to_numpy()[:, None] + right["items"].map(len).to_numpy()[None, :] - shared
+        i, j = np.nonzero(100 * shared >= percent * union)
+        found = pd.DataFrame({"a": left["component"].to_numpy()[i], "b": right["component"].to_numpy()[j]})
+        return found[found["a"] != found["b"]].drop_duplicates()
+
+    return (dealt.select("band", "component", "items", "at.*").groupBy("band", "row", "col")
+            .applyInPandas(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked, directly or through others, by shingle similarity.
 
@@ -96,21 +164,9 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     sets = stored(shingle_sets(docs, company.select("id"), words_each), "shingle-sets")
     groups = connected_components(confirmed(stars, sets, percent))
 
-    labelled = (members.join(groups, "id", "left")
-                .select("band", "id", F.coalesce("component", "id").alias("component")))
-    sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("members"))
-    mixed = (sizes.groupBy("band").agg(F.count("*").alias("groups"),
-                                       F.max(F.struct("members", "component"))["component"].alias("largest"))
-             .where("groups > 1").drop("groups"))
-    open_ = stored(labelled.join(mixed, "band"), "open-buckets")
-    outside = open_.where("component != largest").select("band", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = open_.select("band", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    pairs = (outside.join(others, "band").where("of_a != of_b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                     F.least("of_a", "of_b").alias("of_a"), F.greatest("of_a", "of_b").alias("of_b")).distinct())
-    pairs = stored(pairs, "cross-pairs")
-    joined = (confirmed(pairs.select("a", "b"), sets, percent).join(pairs, ["a", "b"])
-              .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    labelled = stored(members.join(groups, "id", "left")
+                      .select("band", "id", F.coalesce("component", "id").alias("component")), "labelled-members")
+    joined = links_between_groups(labelled, sets, percent)
     merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))
     final = (groups.join(merged, "component", "left").select("id", F.coalesce("merged", "component").alias("component"))
              .union(merged.join(groups, merged["component"] == groups["id"], "left_anti")))
