@@ -86,7 +86,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         write_snapshot_csv(df, args.out)
     else:
-        df.show(n=1000, truncate=False)
+        print("\t".join(df.columns))
+        for row in df.toLocalIterator():
+            print("\t".join("" if value is None else str(value) for value in row))
     return 0
 
 

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import lookup_for_join
 from epitally.profiles import (
     CHRONIC_FROM_CODE,
     CHRONIC_PROGRAM_NOT_VETERAN,
@@ -19,18 +18,16 @@ from epitally.profiles import (
 )
 
 
-def attach_program_lookup(df: DataFrame, lookup: DataFrame, known_small: bool | None = None) -> DataFrame:
+def attach_program_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join the rule set's program lookup on exact program name.
 
     Adds ``household_type`` and ``_chronic_program``; unlisted or null
     programs get nulls.  The lookup has one row per program, so the row count
-    is unchanged.  ``known_small`` passes on a size check the caller already
-    made; without it the lookup is counted before it is broadcast.
+    is unchanged.
     """
     lk = lookup.select(F.col("program_name").alias("_lk_program"),
                        F.col("household_type"),
                        F.col("chronic_program").alias("_chronic_program"))
-    lk = lookup_for_join(lk, known_small)
     return (df.join(lk, df["program_name"] == lk["_lk_program"], "left")
               .drop("_lk_program"))
 
@@ -83,14 +80,14 @@ def chronic_status(df: DataFrame, rule: str) -> DataFrame:
     return df.withColumn("chronic_status", F.when(cond, F.lit("Yes")))
 
 
-def classify_exit(df: DataFrame, lookup: DataFrame, known_small: bool | None = None) -> DataFrame:
+def classify_exit(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Recode the raw dismissal reason to an exit category by exact match.
 
     Unlisted and null reasons give a null category; stray categories are kept
     as written.  The raw reason stays beside the category.
     """
-    lk = lookup_for_join(lookup.select(F.col("reason").alias("_lk_reason"),
-                                       F.col("category").alias("exit_category")), known_small)
+    lk = lookup.select(F.col("reason").alias("_lk_reason"),
+                       F.col("category").alias("exit_category"))
     return (df.join(lk, df["dismissal_reason"] == lk["_lk_reason"], "left")
               .drop("_lk_reason"))
 

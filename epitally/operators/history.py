@@ -36,8 +36,8 @@ def client_type_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def attach_history(df: DataFrame) -> DataFrame:
-    """Add client_episodes, client_household_episodes, first_identified_date,
+def attach_history(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Add to ``rows`` (default: all of ``df``) the history that their clients have in ``df``: client_episodes, client_household_episodes, first_identified_date,
     return_date, last_move_in_date and last_inactive_date.
 
     A return is an episode whose client has more than one episode of the same
@@ -47,8 +47,9 @@ def attach_history(df: DataFrame) -> DataFrame:
     summary = (client_type_summary(df)
                .withColumnRenamed("client_id", "_h_client")
                .withColumnRenamed("household_type", "_h_type"))
-    cond = (df["client_id"] == summary["_h_client"]) & df["household_type"].eqNullSafe(summary["_h_type"])
-    joined = df.join(summary, cond, "inner").drop("_h_client", "_h_type")
+    rows = df if rows is None else rows
+    cond = (F.col("client_id") == F.col("_h_client")) & F.col("household_type").eqNullSafe(F.col("_h_type"))
+    joined = rows.join(summary, cond, "inner").drop("_h_client", "_h_type")
     is_return = ((F.col("client_household_episodes") > 1)
                  & (F.col("start_date") != F.col("first_identified_date")))
     return joined.withColumn("return_date", F.when(is_return, F.col("start_date")))

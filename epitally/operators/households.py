@@ -30,13 +30,5 @@ def attach_household_composition(episodes: DataFrame) -> DataFrame:
     cannot count distinct values and would pool all null names into one group.
     """
     comp = household_composition(episodes).withColumnRenamed("family_name", "_hh_family")
-    named = episodes.where(F.col("family_name").isNotNull())
-    # Rows without a family name cannot match; keeping them out of the join stops
-    # them from all hashing to one partition.
-    unnamed = (episodes.where(F.col("family_name").isNull())
-               .withColumn("household_size", F.lit(0).cast("bigint"))
-               .withColumn("oldest_age", F.lit(None).cast("int")))
-    joined = (named.join(comp, named["family_name"] == comp["_hh_family"], "left")
-              .drop("_hh_family")
-              .withColumn("household_size", F.coalesce(F.col("household_size"), F.lit(0).cast("bigint"))))
-    return joined.unionByName(unnamed)
+    return (episodes.join(comp, episodes["family_name"] == comp["_hh_family"], "left").drop("_hh_family")
+            .withColumn("household_size", F.coalesce(F.col("household_size"), F.lit(0).cast("bigint"))))

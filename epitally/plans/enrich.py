@@ -8,11 +8,12 @@ later episode can change an older row's counters and "most recent" dates.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.cohorts import exited_in, is_active_at
+from epitally.functions.dates import month_bounds
 from epitally.operators.classify import (
     attach_program_lookup,
     chronic_status,
@@ -22,7 +23,6 @@ from epitally.operators.classify import (
     youth_override,
 )
 from epitally.operators.history import attach_history
-from epitally.operators.joins import MAX_BROADCAST_LOOKUP_ROWS
 from epitally.operators.households import attach_household_composition
 from epitally.operators.prepare import profile_episodes
 from epitally.profiles import (
@@ -34,7 +34,7 @@ from epitally.profiles import (
 from epitally.sources.enrollments import read_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup, read_exit_reasons, read_programs
 from epitally.sources.roster import read_chronic_roster
-from epitally.sources.tables import table_path
+from epitally.sources.tables import export_file, table_path
 
 DERIVED_COLUMNS = ("household_type", "client_episodes", "client_household_episodes", "chronic_status",
                    "exit_category", "move_in_date", "inactive_date", "first_identified_date",
@@ -49,60 +49,65 @@ class Inputs:
     programs: DataFrame
     exit_reasons: DataFrame
 
-    @cached_property
-    def lookups_small(self) -> bool:
-        """Whether both lookup tables together fit the broadcast bound.
-
-        Checked once, in one small job; every lookup derived from them (one
-        rule set, one version, keys made unique) is no larger.
-        """
-        both = (self.programs.select(F.lit(1).alias("_x"))
-                .unionByName(self.exit_reasons.select(F.lit(1).alias("_x"))))
-        return both.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() <= MAX_BROADCAST_LOOKUP_ROWS
-
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Inputs":
         """Read the four tables from one folder (lazily)."""
         return cls(
-            parsed=read_enrollments(spark, table_path(tables_dir, "enrollments")),
+            parsed=read_enrollments(spark, *export_file(spark, tables_dir)),
             roster=read_chronic_roster(spark, table_path(tables_dir, "chronic_roster")),
             programs=read_programs(spark, table_path(tables_dir, "programs")),
             exit_reasons=read_exit_reasons(spark, table_path(tables_dir, "exit_reasons")),
         )
 
 
-def typed_episodes(episodes: DataFrame, programs: DataFrame, profile: Profile | str,
-                   known_small: bool | None = None) -> DataFrame:
+def typed_episodes(episodes: DataFrame, programs: DataFrame, profile: Profile | str) -> DataFrame:
     """Household type (and chronic-program flag) by the profile's household rule."""
     p = get_profile(profile)
     if p.household_rule == HOUSEHOLD_FROM_COMPOSITION:
         out = household_from_composition(attach_household_composition(episodes),
                                          youth_max_age=p.youth_max_age, family_label=p.family_label)
         return out
-    out = attach_program_lookup(episodes, program_lookup(programs, p.ruleset), known_small)
+    out = attach_program_lookup(episodes, program_lookup(programs, p.ruleset))
     if p.household_rule == HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE:
         out = youth_override(out, p.youth_min_age, p.youth_max_age)
     return out
 
 
 def classified_episodes(episodes: DataFrame, programs: DataFrame, exit_reasons: DataFrame,
-                        profile: Profile | str, known_small: bool | None = None) -> DataFrame:
+                        profile: Profile | str) -> DataFrame:
     """Typed episodes plus chronic status, exit category and outcome dates."""
     p = get_profile(profile)
-    out = typed_episodes(episodes, programs, p, known_small)
+    out = typed_episodes(episodes, programs, p)
     out = chronic_status(out, p.chronic_rule)
-    out = classify_exit(out, exit_lookup(exit_reasons, p.exit_lookup), known_small)
+    out = classify_exit(out, exit_lookup(exit_reasons, p.exit_lookup))
     return outcome_dates(out)
 
 
 def enrich(episodes: DataFrame, programs: DataFrame, exit_reasons: DataFrame,
-           profile: Profile | str, known_small: bool | None = None) -> DataFrame:
+           profile: Profile | str) -> DataFrame:
     """The enriched episodes of a profile, columns in a fixed order."""
     p = get_profile(profile)
-    base_columns = list(episodes.columns)
-    out = attach_history(classified_episodes(episodes, programs, exit_reasons, p, known_small))
+    return _ordered(attach_history(classified_episodes(episodes, programs, exit_reasons, p)), episodes.columns, p)
+
+
+def _ordered(enriched: DataFrame, episode_columns: list[str], p: Profile) -> DataFrame:
     extra = ["household_size", "oldest_age"] if p.household_rule == HOUSEHOLD_FROM_COMPOSITION else []
-    return out.select(*base_columns, *extra, *DERIVED_COLUMNS)
+    return enriched.select(*episode_columns, *extra, *DERIVED_COLUMNS)
+
+
+def classified_of(inputs: Inputs, profile: Profile | str) -> DataFrame:
+    """The profile's classified episodes of the loaded export, without client history."""
+    return classified_episodes(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile)
+
+
+def enriched_month(inputs: Inputs, profile: Profile | str, year: int, month: int) -> DataFrame:
+    """The enriched episodes that are active or exited in a month; history still covers the whole export."""
+    p = get_profile(profile)
+    first, last = month_bounds(year, month)
+    episodes = episodes_of(inputs, p)
+    classified = classified_episodes(episodes, inputs.programs, inputs.exit_reasons, p)
+    of_month = classified.where(is_active_at(last) | exited_in(first, last))
+    return _ordered(attach_history(classified, of_month), episodes.columns, p)
 
 
 def episodes_of(inputs: Inputs, profile: Profile | str) -> DataFrame:
@@ -112,5 +117,4 @@ def episodes_of(inputs: Inputs, profile: Profile | str) -> DataFrame:
 
 def enriched_episodes(inputs: Inputs, profile: Profile | str) -> DataFrame:
     """The profile's enriched episodes of the loaded export."""
-    return enrich(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile,
-                  inputs.lookups_small)
+    return enrich(episodes_of(inputs, profile), inputs.programs, inputs.exit_reasons, profile)

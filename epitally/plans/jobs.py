@@ -33,7 +33,7 @@ from epitally.profiles import (
 from epitally.sources.enrollments import read_raw_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup
 from epitally.sources.roster import read_chronic_roster as _read_roster
-from epitally.sources.tables import table_path
+from epitally.sources.tables import export_file, table_path
 
 DEFAULT_MONTH = (2024, 3)
 DEFAULT_RANGE = ((2023, 7), (2024, 6))
@@ -47,11 +47,19 @@ def _enriched(spark, tables_dir, profile):
     return E.enriched_episodes(_inputs(spark, tables_dir), profile)
 
 
+def _classified(spark, tables_dir, profile):
+    """For figures that read no client history."""
+    return E.classified_of(_inputs(spark, tables_dir), profile)
+
+
 # --- reading and cleaning -------------------------------------------------
 
-def read_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed episode rows of the raw export (the parsed episodes)."""
-    return _inputs(spark, tables_dir).parsed
+def read_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the export's typed episode rows to ``out_dir/typed_episodes`` and return them read back."""
+    out_dir = out_dir or job_folder(spark, "read_enrollments", tables_dir)
+    parsed, path = _inputs(spark, tables_dir).parsed, os.path.join(out_dir, "typed_episodes")
+    parsed.write.mode("overwrite").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def read_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,15 +94,14 @@ def household_type_by_program(spark: SparkSession, tables_dir: str, ruleset: str
     if ruleset not in ("pool", "pool_alt"):
         raise ValueError("household typing by program alone applies to pool and pool_alt")
     inp = _inputs(spark, tables_dir)
-    typed = attach_program_lookup(E.episodes_of(inp, ruleset), program_lookup(inp.programs, ruleset),
-                                  inp.lookups_small)
+    typed = attach_program_lookup(E.episodes_of(inp, ruleset), program_lookup(inp.programs, ruleset))
     return typed.select("client_id", "program_name", "start_date", "end_date", "household_type")
 
 
 def shelter_household_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shelter household type: program lookup, then heads of household aged 18-24 become Youth."""
     inp = _inputs(spark, tables_dir)
-    typed = E.typed_episodes(E.episodes_of(inp, "shelter"), inp.programs, "shelter", inp.lookups_small)
+    typed = E.typed_episodes(E.episodes_of(inp, "shelter"), inp.programs, "shelter")
     return typed.select("client_id", "program_name", "age", "relationship", "start_date", "household_type")
 
 
@@ -115,7 +122,7 @@ def _chronic(spark, tables_dir, profile):
     inp = _inputs(spark, tables_dir)
     eps = E.episodes_of(inp, p)
     if p.ruleset is not None:
-        eps = attach_program_lookup(eps, program_lookup(inp.programs, p.ruleset), inp.lookups_small)
+        eps = attach_program_lookup(eps, program_lookup(inp.programs, p.ruleset))
     return chronic_status(eps, p.chronic_rule)
 
 
@@ -141,8 +148,7 @@ def exit_categories(spark: SparkSession, tables_dir: str, profile: str = "pool")
     """Exit category of each episode's dismissal reason, with the move-in and inactive dates it implies."""
     p = get_profile(profile)
     inp = _inputs(spark, tables_dir)
-    out = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup),
-                                      inp.lookups_small))
+    out = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
     return out.select("client_id", "start_date", "end_date", "dismissal_reason", "exit_category",
                       "move_in_date", "inactive_date")
 
@@ -203,7 +209,7 @@ def client_household_episode_counts(spark: SparkSession, tables_dir: str, profil
     """Episodes per client and household type -- the counter that decides returns."""
     inp = _inputs(spark, tables_dir)
     return history.client_household_episode_counts(
-        E.typed_episodes(E.episodes_of(inp, profile), inp.programs, profile, inp.lookups_small))
+        E.typed_episodes(E.episodes_of(inp, profile), inp.programs, profile))
 
 
 def first_identified_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,8 +226,7 @@ def most_recent_outcomes(spark: SparkSession, tables_dir: str, profile: str = "p
     """Each client's latest move-in and inactive dates over the whole export."""
     inp = _inputs(spark, tables_dir)
     p = get_profile(profile)
-    classified = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup),
-                                             inp.lookups_small))
+    classified = outcome_dates(classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup)))
     return history.most_recent_outcomes(classified)
 
 
@@ -247,14 +252,15 @@ def client_history_lookup(spark: SparkSession, tables_dir: str, client_id: int |
 def episodes_by_household_type(spark: SparkSession, tables_dir: str, household_type: str = "Youth",
                                profile: str = "composition") -> DataFrame:
     """Enriched episodes of one household type."""
-    enriched = _enriched(spark, tables_dir, profile)
+    enriched = _classified(spark, tables_dir, profile)
     cols = [c for c in ("client_id", "family_name", "age", "start_date", "end_date", "household_type")
             if c in enriched.columns]
     return select_episodes(enriched, household_type=household_type).select(*cols)
 
 
 def _counts(spark, tables_dir, column, profile):
-    return counts.value_counts(_enriched(spark, tables_dir, profile), column)
+    read = _enriched if column == "client_household_episodes" else _classified
+    return counts.value_counts(read(spark, tables_dir, profile), column)
 
 
 def household_type_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
@@ -298,14 +304,14 @@ def exited_cohort(spark: SparkSession, tables_dir: str, year: int = 2024, month:
 def monthly_snapshot_rows(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                           profile: str = "pool") -> DataFrame:
     """The month's snapshot at episode grain, tagged active or exited."""
-    snap = cohorts.monthly_snapshot(_enriched(spark, tables_dir, profile), year, month)
+    snap = cohorts.monthly_snapshot(E.enriched_month(_inputs(spark, tables_dir), profile, year, month), year, month)
     return snap.select(*_COHORT_COLUMNS, "cohort")
 
 
 def earliest_per_client(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                         profile: str = "shelter") -> DataFrame:
     """One snapshot row per client: earliest start, with a fixed tie order."""
-    snap = cohorts.monthly_snapshot(_enriched(spark, tables_dir, profile), year, month)
+    snap = cohorts.monthly_snapshot(E.enriched_month(_inputs(spark, tables_dir), profile, year, month), year, month)
     return cohorts.earliest_per_client(snap).select(*_COHORT_COLUMNS, "cohort")
 
 
@@ -337,13 +343,14 @@ def composition_monthly_report(spark: SparkSession, tables_dir: str, year: int =
 
 
 def _figures(spark, tables_dir, profile, year, month, names):
-    return R.monthly_metrics(_enriched(spark, tables_dir, profile), year, month, profile, names)
+    read = _enriched if "returned_to_active" in names else _classified
+    return R.monthly_metrics(read(spark, tables_dir, profile), year, month, profile, names)
 
 
 def criteria_exits_by_population(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                                  profile: str = "shelter") -> DataFrame:
     """Exits for no longer meeting population criteria in seven overlapping groups."""
-    return R.criteria_exits_by_population(_enriched(spark, tables_dir, profile), year, month, profile)
+    return R.criteria_exits_by_population(_classified(spark, tables_dir, profile), year, month, profile)
 
 
 def actively_homeless(spark, tables_dir, year=2024, month=3, profile="pool"):
@@ -403,31 +410,31 @@ def monthly_series_report(spark: SparkSession, tables_dir: str, profile: str = "
 def monthly_report_by_household_type(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                      first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Monthly active, inflow and exit figures per household type over a range."""
-    return S.monthly_report_by_household_type(_enriched(spark, tables_dir, profile), first, last, profile)
+    return S.monthly_report_by_household_type(_classified(spark, tables_dir, profile), first, last, profile)
 
 
 def monthly_client_status(spark: SparkSession, tables_dir: str, profile: str = "pool",
                           first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Per client and month of a range: active rows, exited rows and a status label."""
-    return S.monthly_client_status(_enriched(spark, tables_dir, profile), first, last, profile)
+    return S.monthly_client_status(_classified(spark, tables_dir, profile), first, last, profile)
 
 
 def snapshot_reconciliation(spark: SparkSession, tables_dir: str, profile: str = "pool",
                             first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Per month: active, exited and both rows, snapshot rows and distinct snapshot clients."""
-    return S.snapshot_reconciliation(_enriched(spark, tables_dir, profile), first, last, profile)
+    return S.snapshot_reconciliation(_classified(spark, tables_dir, profile), first, last, profile)
 
 
 def approx_active_clients_by_month(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                    first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Estimated distinct clients active in each month of a range."""
-    return S.approx_active_clients_by_month(_enriched(spark, tables_dir, profile), first, last, profile)
+    return S.approx_active_clients_by_month(_classified(spark, tables_dir, profile), first, last, profile)
 
 
 def approx_days_to_housing_quantiles(spark: SparkSession, tables_dir: str, profile: str = "pool",
                                      first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Approximate median and 90th percentile of days to housing per month."""
-    return S.approx_days_to_housing_quantiles(_enriched(spark, tables_dir, profile), first, last)
+    return S.approx_days_to_housing_quantiles(_classified(spark, tables_dir, profile), first, last)
 
 
 # --- data quality ---------------------------------------------------------
@@ -439,26 +446,26 @@ def validate_enrollments(spark: SparkSession, tables_dir: str, ruleset: str = "p
     return quality.validate_enrollments(
         inp.parsed, program_lookup(inp.programs, ruleset),
         youth_override=p.household_rule == HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
-        min_age=p.youth_min_age, max_age=p.youth_max_age, known_small=inp.lookups_small)
+        min_age=p.youth_min_age, max_age=p.youth_max_age)
 
 
 def unparsed_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw date texts that are present but parse to no date, per column."""
-    return quality.unparsed_date_text(read_raw_enrollments(spark, table_path(tables_dir, "enrollments")))
+    return quality.unparsed_date_text(read_raw_enrollments(spark, *export_file(spark, tables_dir)))
 
 
 def unmapped_exit_reasons(spark: SparkSession, tables_dir: str, version: str = "v1") -> DataFrame:
     """Dismissal reasons the exit lookup does not map to an outcome, per program."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_exit_reasons(E.episodes_of(inp, profile_for_exit_lookup(version)),
-                                         exit_lookup(inp.exit_reasons, version), inp.lookups_small)
+                                         exit_lookup(inp.exit_reasons, version))
 
 
 def unmapped_programs(spark: SparkSession, tables_dir: str, ruleset: str = "pool") -> DataFrame:
     """Programs the rule set's lookup does not list, with episode and client counts."""
     inp = _inputs(spark, tables_dir)
     return quality.unmapped_programs(E.episodes_of(inp, profile_for_ruleset(ruleset)),
-                                     program_lookup(inp.programs, ruleset), inp.lookups_small)
+                                     program_lookup(inp.programs, ruleset))
 
 
 def exit_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,14 +517,11 @@ def snapshot_archive_by_month(spark: SparkSession, tables_dir: str, profile: str
 
 # --- streaming ------------------------------------------------------------
 
-_EXPORT_FILES = "enrollments*.parquet"
-
-
 def streaming_enrollment_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 profile: str = "pool") -> DataFrame:
     """Ingest the export files of ``tables_dir`` as a stream; returns the episode table once caught up."""
-    out_dir = out_dir or job_folder(spark, "streaming_enrollment_ingest", tables_dir)
-    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    out_dir = out_dir or job_folder(spark, "streaming_enrollment_ingest", tables_dir, profile)
+    stream = ST.enrollment_stream(spark, table_path(tables_dir, "enrollments"))
     ST.wait_all(ST.start_enrollment_ingest(spark, stream, _inputs(spark, tables_dir).programs, out_dir, profile))
     return ST.read_batches(spark, os.path.join(out_dir, "episodes")).select(
         "client_id", "program_name", "start_date", "end_date", "dismissal_reason", "veteran_status",
@@ -528,7 +532,7 @@ def streaming_distinct_episodes(spark: SparkSession, tables_dir: str, out_dir: s
                                 profile: str = "pool") -> DataFrame:
     """Stream the export files into the distinct episode set; returns it once caught up."""
     out_dir = out_dir or job_folder(spark, "streaming_distinct_episodes", tables_dir, profile)
-    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    stream = ST.enrollment_stream(spark, table_path(tables_dir, "enrollments"))
     ST.wait_all([ST.start_distinct_episodes(spark, stream, out_dir, profile)])
     return spark.read.parquet(os.path.join(out_dir, "episodes")).select(
         "client_id", "program_name", "start_date", "end_date", "dismissal_reason", "updated_at")
@@ -539,7 +543,7 @@ def streaming_monthly_report(spark: SparkSession, tables_dir: str, out_dir: str
     """Keep the monthly series current as export files stream in; returns it once caught up."""
     validate_month_range(first, last)
     out_dir = out_dir or job_folder(spark, "streaming_monthly_report", tables_dir, profile, first, last)
-    stream = ST.enrollment_stream(spark, tables_dir, _EXPORT_FILES)
+    stream = ST.enrollment_stream(spark, table_path(tables_dir, "enrollments"))
     ST.wait_all([ST.start_monthly_report(spark, stream, _inputs(spark, tables_dir), out_dir, first, last, profile)])
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
@@ -552,14 +556,14 @@ def youth_household_size_counts(spark: SparkSession, tables_dir: str, profile: s
     Shows how many Youth rows come from single young adults and how many from
     family-name groups whose oldest member is 24 or younger.
     """
-    youth = _enriched(spark, tables_dir, profile).where(F.col("household_type") == "Youth")
+    youth = _classified(spark, tables_dir, profile).where(F.col("household_type") == "Youth")
     return counts.value_counts(youth, "household_size")
 
 
 def active_relationship_counts(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
                                profile: str = "pool_alt") -> DataFrame:
     """Active rows of the month per relationship to the head of household, largest first."""
-    active = cohorts.active_cohort(_enriched(spark, tables_dir, profile), year, month)
+    active = cohorts.active_cohort(_classified(spark, tables_dir, profile), year, month)
     return counts.value_counts(active, "relationship")
 
 
@@ -567,4 +571,4 @@ def monthly_exit_reasons(spark: SparkSession, tables_dir: str, profile: str = "p
                          first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """Exited rows per month and raw dismissal reason, with the exit category each received."""
     validate_month_range(first, last)
-    return S.monthly_exit_reasons(_enriched(spark, tables_dir, profile), first, last)
+    return S.monthly_exit_reasons(_classified(spark, tables_dir, profile), first, last)

@@ -66,6 +66,7 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
     cat = F.col("exit_category")
     nlm = cat == NO_LONGER_MEETS
     zero = F.lit(0).cast("long")
+    returned = F.col("return_date").isNotNull() if "return_date" in enriched.columns else F.lit(False)
     pops = population_conditions(p)
     child = F.col("relationship") == CHILD if "relationship" in enriched.columns else F.lit(False)
 
@@ -83,7 +84,7 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
     })
     start_month = event(s_m, s_m, {
         "inflow_active": _flag(active_at_start),
-        "returned_to_active": _flag(active_at_start & F.col("return_date").isNotNull()),
+        "returned_to_active": _flag(active_at_start & returned),
         "inflow_snapshot": _flag(active_at_start) + _flag(exited_in_start_month),
     })
     exit_values = {

@@ -42,7 +42,7 @@ _COLUMNS = [
 
 DATE_COLUMNS = ("start_date", "end_date")
 
-# Columns every export must carry; any other column a CSV export lacks is read as null.
+# Columns every export must carry.
 REQUIRED_COLUMNS = ("client_id", "program_name", "start_date", "end_date", "dismissal_reason")
 
 RAW_ENROLLMENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in _COLUMNS])
@@ -52,30 +52,44 @@ EPISODE_SCHEMA = T.StructType(
 )
 
 
-def read_raw_enrollments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the export as delivered, dates still text.
+def export_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The declared schema, limited to the columns a Parquet export really has.
+
+    Declaring an absent column would fill it with nulls and hide from
+    ``drop_identifiers`` that an identifier was renamed.  Timestamps stored without a
+    time zone are read as stored.
+    """
+    held = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    missing = [n for n in REQUIRED_COLUMNS if n not in held]
+    if missing:
+        raise ValueError(f"enrollment export lacks columns {missing}")
+    return T.StructType([T.StructField(n, held[n] if isinstance(held[n], T.TimestampNTZType) else t, True)
+                         for n, t in _COLUMNS if n in held])
+
+
+def read_raw_enrollments(spark: SparkSession, path: str, fmt: str = "parquet",
+                         multi_line: bool = False) -> DataFrame:
+    """Read the export as delivered, dates still text, with the columns it has.
 
     ``fmt`` is ``parquet`` or ``csv``.  A CSV export is read by header name as
     text and cast by name, because an explicit CSV schema binds by position;
-    the provider's export headers are renamed to canonical names first.  Columns
-    other than :data:`REQUIRED_COLUMNS` that the CSV lacks are read as null;
-    dropping identifiers still fails if an identifier is absent.
+    the provider's export headers are renamed to canonical names first.  Set
+    ``multi_line`` if quoted values hold line breaks; one task then reads each file.
     """
     if fmt == "parquet":
-        return spark.read.schema(RAW_ENROLLMENT_SCHEMA).parquet(path)
+        return spark.read.schema(export_schema(spark, path)).parquet(path)
     if fmt == "csv":
         raw = conform_columns(spark.read.option("header", True).option("escape", '"')
-                              .option("multiLine", True).csv(path))
+                              .option("multiLine", multi_line).csv(path))
         missing = [n for n in REQUIRED_COLUMNS if n not in raw.columns]
         if missing:
             raise ValueError(f"enrollment CSV lacks columns {missing}")
         casts = []
         for n, t in _COLUMNS:
-            c = F.col(f"`{n}`")
             if n not in raw.columns:
-                casts.append(F.lit(None).cast(t).alias(n))
-            elif isinstance(t, T.StringType):
-                casts.append(c.alias(n))
+                continue
+            if isinstance(t, T.StringType):
+                casts.append(F.col(f"`{n}`"))
             else:
                 casts.append(F.expr(f"try_cast(`{n}` AS {t.simpleString()})").alias(n))
         return raw.select(*casts)
@@ -85,8 +99,8 @@ def read_raw_enrollments(spark: SparkSession, path: str, fmt: str = "parquet") -
 def parse_enrollments(raw: DataFrame, date_formats=DATE_FORMATS, null_tokens=NULL_TOKENS) -> DataFrame:
     """Typed episode rows: dates parsed, missing-value tokens nulled.
 
-    One output row per input row, columns in input order.  Non-text columns
-    pass through unchanged.
+    One output row per input row, columns in input order.  Other columns pass
+    through; a timestamp without a time zone keeps its clock time.
     """
     cols = []
     for field in raw.schema.fields:
@@ -95,11 +109,14 @@ def parse_enrollments(raw: DataFrame, date_formats=DATE_FORMATS, null_tokens=NUL
             cols.append(parse_date_text(null_tokens_to_null(n, null_tokens), date_formats).alias(n))
         elif isinstance(field.dataType, T.StringType):
             cols.append(null_tokens_to_null(n, null_tokens).alias(n))
+        elif isinstance(field.dataType, T.TimestampNTZType):
+            cols.append(F.col(n).cast("timestamp").alias(n))
         else:
             cols.append(F.col(n))
     return raw.select(*cols)
 
 
-def read_enrollments(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_enrollments(spark: SparkSession, path: str, fmt: str = "parquet",
+                     multi_line: bool = False) -> DataFrame:
     """Read and parse the export into typed episode rows (the parsed episodes)."""
-    return parse_enrollments(read_raw_enrollments(spark, path, fmt))
+    return parse_enrollments(read_raw_enrollments(spark, path, fmt, multi_line))

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, rows_of_spark
@@ -94,3 +96,19 @@ def test_no_python_in_any_plan(spark):
         for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
             assert marker not in plan, (name, marker)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_archive_month_that_became_empty_is_emptied(spark, scratch):
+    rows = spark.createDataFrame([(1, "active", "2024-01-01"), (2, "active", "2024-02-01")],
+                                 "client_id long, cohort string, report_month string")
+    months = rows.select("report_month")
+    write_monthly_archive(rows, scratch + "/months", months)
+    write_monthly_archive(rows.where("client_id = 1"), scratch + "/months", months)
+    left = spark.read.parquet(scratch + "/months").where("cohort is not null")
+    assert [r.client_id for r in left.collect()] == [1]
+
+
+@pytest.mark.parametrize("job", [jobs.housing_placements, jobs.household_type_counts, jobs.monthly_client_status])
+def test_figures_without_history_do_not_join_it(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "_first_start" not in plan

@@ -51,7 +51,7 @@ def _hot_export(spark, n=30000):
 
 def _report(spark):
     eps = profile_episodes(parse_enrollments(_hot_export(spark)), POOL)
-    enriched = enrich(eps, fx.programs(spark), fx.exit_reasons(spark), POOL, known_small=True)
+    enriched = enrich(eps, fx.programs(spark), fx.exit_reasons(spark), POOL)
     return monthly_report(enriched, 2023, 9, POOL), enriched
 
 

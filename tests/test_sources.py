@@ -2,7 +2,10 @@
 
 import os
 
+import pytest
+
 from compare import assert_same_rows, data_dir, rows_of_spark
+from epitally.plans import jobs
 from epitally.sources.enrollments import read_enrollments, read_raw_enrollments
 from epitally.sources.headers import EXPORT_HEADERS, ROSTER_HEADERS
 from epitally.sources.roster import read_chronic_roster
@@ -42,3 +45,46 @@ def test_roster_csv_headers(spark, tmp_path):
     rows = [tuple(r) for r in read_chronic_roster(spark, str(path), fmt="csv").collect()]
     assert rows == [(5, "CH"), (6, "CH ")]
     assert set(ROSTER_HEADERS.values()) == {"client_id", "chronic_code"}
+
+
+def _export(spark, drop=()):
+    return spark.read.parquet(data_dir("sf0.001") + "/enrollments.parquet").drop(*drop)
+
+
+def _with_lookups(spark, folder):
+    for name in ("programs", "exit_reasons", "chronic_roster"):
+        spark.read.parquet(data_dir("sf0.001") + f"/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_file_without_an_identifier_column_fails(spark, scratch, fmt):
+    _with_lookups(spark, scratch)
+    writer = _export(spark, ["gender"]).write.option("header", True).option("escape", '"')
+    writer.format(fmt).save(f"{scratch}/enrollments.{fmt}")
+    for job in (jobs.drop_identifiers, jobs.pool_monthly_snapshot):
+        with pytest.raises(ValueError, match="gender"):
+            job(spark, scratch)
+
+
+def test_csv_export_gives_the_same_report(spark, scratch):
+    _with_lookups(spark, scratch)
+    _export(spark).write.option("header", True).option("escape", '"').csv(f"{scratch}/enrollments.csv")
+    assert (jobs.pool_monthly_report(spark, scratch).collect()
+            == jobs.pool_monthly_report(spark, data_dir("sf0.001")).collect())
+
+
+def test_streams_read_an_export_of_many_files(spark, scratch):
+    _with_lookups(spark, scratch)
+    _export(spark).repartition(5).write.parquet(f"{scratch}/enrollments.parquet")
+    assert jobs.streaming_enrollment_ingest(spark, scratch).count() == _export(spark).count()
+
+
+def test_clock_time_is_kept_in_any_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        read = jobs.read_enrollments(spark, data_dir("sf0.001")).selectExpr("cast(max(updated_at) as string) t").first().t
+        held = _export(spark).selectExpr("cast(max(updated_at) as string) t").first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert read == held
