@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from epitally.llm.common import stored
 from epitally.sources.tables import table_path
@@ -30,13 +31,13 @@ SEED = 17
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Number of words between ASCII white space; null counts as no word."""
     return pd.Series([0 if t is None else len(t.encode().split()) for t in texts], dtype="int64")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(texts: pd.Series, words: pd.Series) -> pd.Series:
     """The text up to the end of its n-th word."""
     def cut(text: str | None, n: int) -> str | None:
