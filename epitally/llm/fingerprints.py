@@ -28,6 +28,8 @@ CELLS = 12           # cells of the fingerprint that is returned; a multiple of
 PIECE_CHARS = 48
 _TURNS = np.array([[1], [2], [3]], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 >> 3)
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
+_PLUS, _MINUS = np.uint64(1), np.uint64(2**64 - 1)
+_TOGETHER = 256      # documents compared in one go
 
 
 def piece_digests(text: str) -> np.ndarray:
@@ -39,54 +41,83 @@ def piece_digests(text: str) -> np.ndarray:
     return scramble(digests + repeat.astype(np.uint64) * _CHECK)
 
 
-def _cells(digests: np.ndarray, cells: int) -> np.ndarray:
-    third = cells // 3
-    places = scramble(digests[None, :] + _TURNS) % np.uint64(third)
-    return places.astype(np.int64) + np.arange(3)[:, None] * third
-
-
-def lookup_table(digests: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cell: number of digests, their XOR, and the XOR of their check values."""
-    at = _cells(digests, cells).ravel()
-    keys, checks = np.zeros(cells, np.uint64), np.zeros(cells, np.uint64)
-    np.bitwise_xor.at(keys, at, np.tile(digests, 3))
-    np.bitwise_xor.at(checks, at, np.tile(scramble(digests ^ _CHECK), 3))
-    return np.bincount(at, minlength=cells), keys, checks
-
-
-def differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The digests that only one of two texts has, recovered from the difference of their tables."""
-    cells = CELLS
-    while True:
-        (n, keys, checks), (m, keys_2, checks_2) = lookup_table(left, cells), lookup_table(right, cells)
-        count, keys, checks = n - m, keys ^ keys_2, checks ^ checks_2
-        found: list[np.ndarray] = []
-        while True:
-            single = np.flatnonzero((np.abs(count) == 1) & (scramble(keys ^ _CHECK) == checks))
-            if not len(single):
-                break
-            digests, first = np.unique(keys[single], return_index=True)
-            signs, at = count[single][first], _cells(digests, cells).ravel()
-            np.subtract.at(count, at, np.tile(signs, 3))
-            np.bitwise_xor.at(keys, at, np.tile(digests, 3))
-            np.bitwise_xor.at(checks, at, np.tile(scramble(digests ^ _CHECK), 3))
-            found.append(digests)
-        if not (count.any() or keys.any() or checks.any()):
-            return np.concatenate(found) if found else np.zeros(0, np.uint64)
-        cells *= 2
-
-
-def likeness(left: np.ndarray, right: np.ndarray) -> float:
-    """Shared digests over all digests of two texts; 1 for two texts without any."""
-    both, apart = len(left) + len(right), len(differing(left, right))
-    return (both - apart) / (both + apart) if both else 1.0
-
-
-def fingerprint(digests: np.ndarray) -> str:
-    """The smallest lookup table as text; equal texts have equal fingerprints."""
-    count, keys, checks = lookup_table(digests, CELLS)
-    return base64.b64encode(count.astype("<u2").tobytes() + keys.astype("<u8").tobytes()
-                            + checks.astype("<u4").tobytes()).decode()
+def _change(tables: np.ndarray, digests: np.ndarray, owners: np.ndarray, signs: np.ndarray) -> None:
+    """Add digests to their owners' tables (sign 1), or take them out (sign -1)."""
+    _, thirds, n, third = tables.shape
+    places = (scramble(digests[None, :] + _TURNS) % np.uint64(third)).astype(np.int64)
+    at = ((np.arange(thirds)[:, None] * n + owners) * third + places).ravel()
+    for cells, values in zip(tables.reshape(3, -1), (signs, digests * signs, scramble(digests ^ _CHECK) * signs)):
+        np.add.at(cells, at, np.tile(values, thirds))
+
+
+def lookup_tables(digests: np.ndarray, owners: np.ndarray, signs: np.ndarray, n: int, cells: int) -> np.ndarray:
+    """Tables of ``n`` owners: number, sum and sum of check values of each cell's digests, modulo 2^64.
+
+    The axes are those three fields, the three thirds of a table, the owner and the cell of the
+    third.  A digest has one cell in each third.
+    """
+    tables = np.zeros((3, 3, n, cells // 3), np.uint64)
+    _change(tables, digests, owners, signs)
+    return tables
+
+
+def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take out every digest that is alone in a cell, until none is; returns owners and digests."""
+    owners, found, third = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], tables.shape[-1]
+    more = True
+    while more:
+        more = False
+        for count, key, check in tables.reshape(3, 3, -1).swapaxes(0, 1):
+            single = np.flatnonzero((count == _PLUS) | (count == _MINUS))
+            sign = count[single]
+            digests = key[single] * sign
+            true = scramble(digests ^ _CHECK) * sign == check[single]
+            if true.any():
+                more = True
+                owners.append(single[true] // third)
+                found.append(digests[true])
+                _change(tables, found[-1], owners[-1], sign[true] * _MINUS)
+    return np.concatenate(owners), np.concatenate(found)
+
+
+def differing(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The digests that only one of two texts has, for many pairs at once: pair numbers and digests.
+
+    They are recovered from the difference of the two tables.  Pairs that differ by more than
+    their table can hold are tried again with one twice as large.
+    """
+    sides = [side for pair in pairs for side in pair]
+    sizes = np.array([len(side) for side in sides], np.int64)
+    digests = np.concatenate([np.zeros(0, np.uint64), *sides])
+    signs = np.repeat(np.tile(np.array([_PLUS, _MINUS]), len(pairs)), sizes)
+    numbers, owners = np.arange(len(pairs)), np.repeat(np.arange(len(pairs)), sizes.reshape(-1, 2).sum(axis=1))
+    found, cells = [], CELLS
+    while len(numbers):
+        tables = lookup_tables(digests, owners, signs, len(numbers), cells)
+        of, recovered = _peel(tables)
+        failed = tables.any(axis=(0, 1, 3))
+        found.append((numbers[of][~failed[of]], recovered[~failed[of]]))
+        again = failed[owners]
+        digests, signs, owners = digests[again], signs[again], (np.cumsum(failed) - 1)[owners[again]]
+        numbers, cells = numbers[failed], cells * 2
+    return (np.concatenate([np.zeros(0, np.int64), *[n for n, _ in found]]),
+            np.concatenate([np.zeros(0, np.uint64), *[d for _, d in found]]))
+
+
+def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Per pair, shared digests over all digests of the two texts; 1 for two texts without any."""
+    both = np.array([len(left) + len(right) for left, right in pairs], np.int64)
+    apart = np.bincount(differing(pairs)[0], minlength=len(pairs))
+    return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0)
+
+
+def fingerprints(texts: list[np.ndarray]) -> list[str]:
+    """Each text's smallest lookup table, from its digests; equal texts have equal fingerprints."""
+    owners = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    digests = np.concatenate([np.zeros(0, np.uint64), *texts])
+    count, keys, checks = lookup_tables(digests, owners, np.ones(len(digests), np.uint64), len(texts), CELLS)
+    return [base64.b64encode(count[:, i].astype("<u2").tobytes() + keys[:, i].astype("<u8").tobytes()
+                             + checks[:, i].astype("<u4").tobytes()).decode() for i in range(len(texts))]
 
 
 def edited(text: str, following: str) -> str:
@@ -100,11 +131,25 @@ _SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string,
            "near_edited double, near_next double")
 
 
-def _compare(doc_id: int, text: str, own: np.ndarray, following: str, next_own: np.ndarray) -> tuple:
-    version = edited(text, following)
-    other = piece_digests(version)
-    return (doc_id, len(text), hashlib.sha256(version.encode()).hexdigest(), fingerprint(own), fingerprint(other),
-            likeness(own, other), likeness(own, next_own))
+Document = tuple[int | None, str, np.ndarray]    # id, text, digests
+
+
+def _compare(pairs: list[tuple[Document, Document]]) -> list[tuple]:
+    """The result rows of documents, each given with the one that follows it."""
+    versions = [edited(text, following) for (_, text, _), (_, following, _) in pairs]
+    own, others = [d[2] for d, _ in pairs], [piece_digests(v) for v in versions]
+    return [(d[0], len(d[1]), hashlib.sha256(version.encode()).hexdigest(), *rest)
+            for (d, _), version, *rest in zip(
+                pairs, versions, fingerprints(own), fingerprints(others), likeness(list(zip(own, others))),
+                likeness([(d[2], following[2]) for d, following in pairs]))]
+
+
+def _documents(batches: Iterator[pd.DataFrame], text: str = "text") -> Iterator[list[Document]]:
+    """Batches as short lists of documents; a null text is empty."""
+    for batch in batches:
+        for start in range(0, len(batch), _TOGETHER):
+            rows = batch.iloc[start:start + _TOGETHER]
+            yield [(None if pd.isna(i) else int(i), t or "", piece_digests(t or "")) for i, t in zip(rows["doc_id"], rows[text])]
 
 
 def version_fingerprints(docs: DataFrame) -> DataFrame:
@@ -114,27 +159,25 @@ def version_fingerprints(docs: DataFrame) -> DataFrame:
     last.  A null text counts as empty.  Rows that repeat an id follow each other in any order.
     Documents are sorted in ranges of ids; only a range's first and last text go to a second step.
     """
+    def edge(doc: Document, part: int, name: str) -> tuple:
+        return doc[0], *[None] * 6, part, name, doc[1]
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, last = TaskContext.get().partitionId(), None
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_id, text = None if pd.isna(doc_id) else int(doc_id), text or ""
-                own = piece_digests(text)
-                if last is None:
-                    rows.append((doc_id, *[None] * 6, part, "first", text))
-                else:
-                    rows.append((*_compare(*last, text, own), part, None, None))
-                last = doc_id, text, own
-            yield pd.DataFrame(rows, columns=[*COLUMNS, "part", "edge", "text"])
-        if last is not None:
-            yield pd.DataFrame([(last[0], *[None] * 6, part, "last", last[1])], columns=[*COLUMNS, "part", "edge", "text"])
+        part, last = TaskContext.get().partitionId(), []
+        columns = [*COLUMNS, "part", "edge", "text"]
+        for found in _documents(batches):
+            rows = [] if last else [edge(found[0], part, "first")]
+            run = last + found
+            rows += [(*row, part, None, None) for row in _compare(list(zip(run, run[1:])))]
+            last = run[-1:]
+            yield pd.DataFrame(rows, columns=columns)
+        if last:
+            yield pd.DataFrame([edge(last[0], part, "last")], columns=columns)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([_compare(i, text, piece_digests(text), following, piece_digests(following))
-                                for i, text, following in zip(batch["doc_id"], batch["text"], batch["following"])],
-                               columns=COLUMNS)
+            for pairs in zip(_documents(iter([batch])), _documents(iter([batch]), "following")):
+                yield pd.DataFrame(_compare(list(zip(*pairs))), columns=COLUMNS)
 
     ranged = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     scanned = stored(ranged.mapInPandas(scan, f"{_SCHEMA}, part int, edge string, text string"), "fingerprints")

@@ -180,8 +180,13 @@ def test_repeated_passages_go_and_short_ones_stay(docs):
 
 def test_fingerprints_recover_what_differs():
     left, right = (fingerprints.piece_digests(t) for t in (_BASE * 40, _BASE * 39 + _words(9, 300)))
-    assert set(fingerprints.differing(left, right)) == set(left) ^ set(right)
-    assert fingerprints.likeness(left, left) == 1
+    none = fingerprints.piece_digests("")[:0]
+    pairs = [(left, right), (left, left), (none, none), (none, right), (right, left[:3])]
+    numbers, digests = fingerprints.differing(pairs)
+    for i, (a, b) in enumerate(pairs):
+        assert sorted(digests[numbers == i]) == sorted(set(a) ^ set(b))
+    expected = [len(set(a) & set(b)) / len(set(a) | set(b)) if len(a) + len(b) else 1 for a, b in pairs]
+    assert list(fingerprints.likeness(pairs)) == pytest.approx(expected)
 
 
 def test_fingerprints_follow_the_order_of_ids(docs):
