@@ -96,3 +96,17 @@ def outcome_dates(df: DataFrame) -> DataFrame:
     """Move-in date for housed exits and inactive date for inactive exits."""
     return (df.withColumn("move_in_date", F.when(F.col("exit_category") == HOUSED, F.col("end_date")))
               .withColumn("inactive_date", F.when(F.col("exit_category") == INACTIVE, F.col("end_date"))))
+
+
+def chronic_rule_comparison(episodes: DataFrame, programs: DataFrame, rulesets: tuple[str, ...]) -> DataFrame:
+    """Episode rows per combination of the three chronic rules, over the programs that any of the rule sets lists.
+
+    A program is chronic if one of the rule sets says so, since each knows it by the name of its time.
+    """
+    listed = (programs.where(F.col("ruleset").isin(*rulesets)).groupBy("program_name")
+              .agg(F.max("chronic_program").alias("_chronic_program")))
+    compared = episodes.join(listed, "program_name")
+    for rule, name in ((CHRONIC_PROGRAM_NOT_VETERAN, "program_rule"), (CHRONIC_PROGRAM_STRICT, "strict_rule"),
+                       (CHRONIC_FROM_CODE, "code_rule")):
+        compared = chronic_status(compared, rule).withColumnRenamed("chronic_status", name)
+    return compared.groupBy("program_rule", "strict_rule", "code_rule").agg(F.count("*").alias("episodes"))

@@ -32,3 +32,9 @@ def chronic_code_vs_roster(flagged: DataFrame) -> DataFrame:
     """Episode rows per combination of the export's chronic code and the roster flag."""
     return (flagged.groupBy("chronic_code", "chronic_alt")
             .agg(F.count(F.lit(1)).alias("episodes")))
+
+
+def chronic_by_roster(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The same rows with chronic_status ``Yes`` for rostered clients and null for all others."""
+    return (flag_from_roster(rows.drop("chronic_status"), cleaned)
+            .withColumnRenamed("chronic_alt", "chronic_status").select(*rows.columns))

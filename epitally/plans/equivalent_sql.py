@@ -457,3 +457,61 @@ MONTHLY_EXIT_REASONS_SQL = (
     enriched_ctes("pool") + ",\n" + _months_cte() + "\nSELECT m.s AS report_month, x.dismissal_reason, "
     "x.exit_category, count(*) AS exits FROM months m JOIN enriched x ON x.end_date BETWEEN m.s AND m.e "
     "GROUP BY m.s, x.dismissal_reason, x.exit_category")
+HOMELESS_SPELLS_SQL = _with("pool", """
+, eps AS (SELECT client_id, start_date AS s, exit_category, end_date IS NULL OR end_date < start_date AS open,
+    CASE WHEN end_date >= start_date THEN end_date ELSE DATE '9999-12-31' END AS e
+  FROM enriched WHERE start_date IS NOT NULL),
+heads AS (SELECT DISTINCT client_id, s AS head FROM eps a WHERE NOT EXISTS (
+    SELECT 1 FROM eps b WHERE b.client_id = a.client_id AND b.s < a.s AND b.e >= a.s)),
+spells AS (SELECT a.client_id, a.s, a.e, a.open, a.exit_category, max(h.head) AS head, a.n
+  FROM (SELECT *, row_number() OVER () AS n FROM eps) a JOIN heads h ON h.client_id = a.client_id AND h.head <= a.s
+  GROUP BY ALL),
+ends AS (SELECT client_id, head, max(e) AS last FROM spells GROUP BY ALL)
+SELECT client_id, head AS spell_start, nullif(last, DATE '9999-12-31') AS spell_end, count(*) AS episodes,
+  nullif(last, DATE '9999-12-31') - head AS days,
+  coalesce(bool_or(e = last AND NOT open AND exit_category = 'Housed'), false) AS housed
+FROM spells JOIN ends USING (client_id, head) GROUP BY client_id, head, last""".lstrip("\n"))
+RETURNS_BY_HOUSING_DESTINATION_SQL = _with("shelter", """
+, housed AS (SELECT a.dismissal_reason, (SELECT min(b.start_date) FROM enriched b
+    WHERE b.client_id = a.client_id AND b.start_date > a.end_date) - a.end_date AS gap
+  FROM enriched a WHERE exit_category = 'Housed' AND end_date BETWEEN DATE '2022-07-01' AND DATE '2023-06-30'
+    AND (start_date IS NULL OR end_date >= start_date))
+SELECT dismissal_reason, count(*) AS housed_exits, count(*) FILTER (WHERE gap <= 180) AS returned_180_days,
+  count(*) FILTER (WHERE gap <= 365) AS returned_365_days FROM housed GROUP BY dismissal_reason""".lstrip("\n"))
+RETURNING_CLIENTS_BY_GAP_SQL = _range_cte("pool") + """
+, returned AS (SELECT report_month, return_date AS r, (SELECT max(b.end_date) FROM enriched b
+    WHERE b.client_id = a.client_id AND b.start_date < a.return_date AND b.end_date >= b.start_date
+      AND b.end_date <= a.return_date) AS previous
+  FROM flags a WHERE is_active AND started AND return_date IS NOT NULL)
+SELECT report_month, (year(r) - year(previous)) * 12 + month(r) - month(previous) AS gap_months, count(*) AS returns
+FROM returned GROUP BY ALL"""
+ACTIVE_LIST_FLOW_SQL = (
+    enriched_ctes("pool") + ",\n" + _months_cte() + f""",
+people AS (SELECT m.s, x.client_id, coalesce(bool_or({_active('(m.s - 1)', 'x.')}), false) AS was_on_list,
+    coalesce(bool_or({_active('m.e', 'x.')}), false) AS on_list, min(x.first_identified_date) >= m.s AS is_new,
+    coalesce(bool_or({_exited('m.s', 'm.e', 'x.')} AND x.exit_category = 'Housed'), false) AS housed
+  FROM months m CROSS JOIN enriched x GROUP BY m.s, x.client_id)
+SELECT s AS report_month, count(*) FILTER (WHERE was_on_list) AS clients_before,
+  count(*) FILTER (WHERE on_list AND NOT was_on_list AND is_new) AS newly_identified,
+  count(*) FILTER (WHERE on_list AND NOT was_on_list AND NOT is_new) AS came_back,
+  count(*) FILTER (WHERE was_on_list AND NOT on_list AND housed) AS left_housed,
+  count(*) FILTER (WHERE was_on_list AND NOT on_list AND NOT housed) AS left_otherwise,
+  count(*) FILTER (WHERE on_list) AS clients_after
+FROM people GROUP BY s""")
+ACTIVE_HOUSEHOLDS_BY_MONTH_SQL = _range_cte("shelter") + """
+, coded AS (SELECT report_month, client_id, age, family_enterprise_id AS code,
+    count(family_enterprise_id) OVER (PARTITION BY report_month, client_id) AS codes FROM flags WHERE is_active),
+households AS (SELECT report_month, count(DISTINCT client_id) AS size, max(age) AS oldest FROM coded
+  WHERE code IS NOT NULL OR codes = 0 GROUP BY report_month, code, CASE WHEN code IS NULL THEN client_id END)
+SELECT report_month, CASE WHEN oldest > 24 AND size > 1 THEN 'Family' WHEN oldest > 24 THEN 'Single Adults'
+  ELSE 'Youth' END AS household_type, count(*) AS households, sum(size)::BIGINT AS members FROM households GROUP BY ALL"""
+CHRONIC_RULE_COMPARISON_SQL = _episodes_only("pool", """
+, listed AS (SELECT program_name, bool_or(chronic_program) AS cp FROM programs
+  WHERE ruleset IN ('pool', 'pool_alt') GROUP BY program_name)
+SELECT CASE WHEN cp AND veteran_status IS DISTINCT FROM 'Yes' THEN 'Yes' END AS program_rule,
+  CASE WHEN cp AND veteran_status = 'No' THEN 'Yes' END AS strict_rule,
+  CASE WHEN chronic_code = 'CH' THEN 'Yes' END AS code_rule, count(*) AS episodes
+FROM episodes JOIN listed USING (program_name) GROUP BY ALL""".lstrip("\n"))
+ROSTER_CHRONIC_SNAPSHOT_SQL = (
+    "SELECT * REPLACE (CASE WHEN client_id IN (SELECT client_id FROM chronic_roster WHERE chronic_code = 'CH') "
+    f"THEN 'Yes' END AS chronic_status) FROM ({snapshot_sql('composition')})")

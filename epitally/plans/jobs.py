@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators import cohorts, counts, history, prepare, quality, roster
+from epitally.operators import classify, cohorts, counts, history, prepare, quality, roster
 from epitally.operators.classify import attach_program_lookup, chronic_status, classify_exit, outcome_dates
 from epitally.operators.select import select_episodes
 from epitally.operators.households import household_composition as _household_composition
 from epitally.plans import enrich as E
+from epitally.plans import pathways as W
 from epitally.plans import reports as R
 from epitally.plans import series as S
 from epitally.plans import snapshots as P
@@ -33,6 +34,7 @@ from epitally.profiles import (
 from epitally.sources.enrollments import read_raw_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup
 from epitally.sources.roster import read_chronic_roster as _read_roster
+from epitally.sources.sinks import write_snapshot_csv
 from epitally.sources.tables import export_file, table_path
 
 DEFAULT_MONTH = (2024, 3)
@@ -572,3 +574,62 @@ def monthly_exit_reasons(spark: SparkSession, tables_dir: str, profile: str = "p
     """Exited rows per month and raw dismissal reason, with the exit category each received."""
     validate_month_range(first, last)
     return S.monthly_exit_reasons(_classified(spark, tables_dir, profile), first, last)
+
+
+# --- pathways of clients --------------------------------------------------
+
+def _with_exits(spark, tables_dir, profile):
+    p, inp = get_profile(profile), _inputs(spark, tables_dir)
+    return classify_exit(E.episodes_of(inp, p), exit_lookup(inp.exit_reasons, p.exit_lookup))
+
+
+def homeless_spells(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
+    """Each client's unbroken spells of homelessness, overlapping episodes merged."""
+    return W.homeless_spells(_with_exits(spark, tables_dir, profile))
+
+
+def returns_by_housing_destination(spark: SparkSession, tables_dir: str, profile: str = "shelter",
+                                   first=(2022, 7), last=(2023, 6)) -> DataFrame:
+    """Per housing reason, how many exits were followed by a new episode within half a year and a year."""
+    validate_month_range(first, last)
+    return W.returns_by_housing_destination(_with_exits(spark, tables_dir, profile), first, last)
+
+
+def returning_clients_by_gap(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                             first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Returns to active per month, split by months since the client's previous exit."""
+    validate_month_range(first, last)
+    return W.returning_clients_by_gap(_classified(spark, tables_dir, profile), first, last)
+
+
+def active_list_flow(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                     first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Monthly balance of people on the active list: newly identified, back, housed, gone otherwise."""
+    validate_month_range(first, last)
+    return W.active_list_flow(_with_exits(spark, tables_dir, profile), first, last)
+
+
+def active_households_by_month(spark: SparkSession, tables_dir: str, profile: str = "shelter",
+                               first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
+    """Households on the active list per month and type, by the export's household record code."""
+    validate_month_range(first, last)
+    p = get_profile(profile)
+    return W.active_households_by_month(E.episodes_of(_inputs(spark, tables_dir), p), first, last,
+                                        p.youth_max_age, p.family_label)
+
+
+def chronic_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pool-program episodes per combination of the program rule, the strict rule and the chronic code."""
+    inp = _inputs(spark, tables_dir)
+    return classify.chronic_rule_comparison(E.episodes_of(inp, "pool"), inp.programs, ("pool", "pool_alt"))
+
+
+def roster_chronic_snapshot(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                            out_dir: str | None = None) -> DataFrame:
+    """Composition snapshot whose chronic status comes from the roster; the month's report goes to ``out_dir/report``."""
+    out_dir = out_dir or job_folder(spark, "roster_chronic_snapshot", tables_dir, year, month)
+    inp = _inputs(spark, tables_dir)
+    cleaned = roster.clean_roster(inp.roster)
+    episodes = roster.chronic_by_roster(E.enriched_episodes(inp, "composition"), cleaned)
+    write_snapshot_csv(R.monthly_report(episodes, year, month, "composition"), os.path.join(out_dir, "report"))
+    return roster.chronic_by_roster(P.monthly_snapshot(inp, year, month, "composition"), cleaned)
