@@ -507,6 +507,16 @@ def composition_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int
     return _snapshot_job(spark, tables_dir, "composition", year, month, out_dir, False)
 
 
+def snapshot_and_report_from_csv(spark: SparkSession, tables_dir: str, csv_export: str, profile: str, year: int,
+                                 month: int, out_dir: str) -> DataFrame:
+    """A profile's snapshot from the provider's CSV export; the month's report is written beside it."""
+    inp = E.Inputs.load(spark, tables_dir, csv_export)
+    snapshot = P.run_monthly_snapshot(inp, year, month, profile, out_dir)
+    write_snapshot_csv(R.monthly_report(E.enriched_episodes(inp, profile), year, month, profile),
+                       os.path.join(out_dir, "report"))
+    return snapshot
+
+
 def snapshot_archive_by_month(spark: SparkSession, tables_dir: str, profile: str = "pool",
                               first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1],
                               out_dir: str | None = None) -> DataFrame:
