@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -46,7 +47,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _LONG_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
