@@ -31,7 +31,7 @@ def classified(spark):
 
 
 def rows_of(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: [str(value) for value in row])
 
 
 def test_spells_join_episodes_that_share_a_day(classified):
