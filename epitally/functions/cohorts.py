@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_active_at(month_end: dt.date, start: str = "start_date", end: str = "end_date") -> Column:
+def is_active_at(month_end: dt.date | Column, start: str = "start_date", end: str = "end_date") -> Column:
     """True for episodes open at ``month_end``; false (not null) when the start is unknown."""
     s, e, last = F.col(start), F.col(end), F.lit(month_end)
     # coalesce so that a null start gives false rather than null under negation.

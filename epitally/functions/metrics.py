@@ -1,7 +1,8 @@
 """Monthly metric definitions as aggregate expressions.
 
-All figures count episode rows (not people) of the enriched episodes before
-any one-per-client step.  ``NLM`` is the exit category "No longer meets
+All figures count episode rows (not people) of the classified episodes before
+any one-per-client step.  Returns to active depend on a client's other episodes
+and are counted by :func:`epitally.operators.history.returns_by_day` instead.  ``NLM`` is the exit category "No longer meets
 population criteria".  Each metric is defined once here and used by the
 single-month report; the multi-month series in :mod:`epitally.plans.series`
 computes the same figures by month ranges and is tested against these.
@@ -63,8 +64,6 @@ def metric_expressions(first: dt.date, last: dt.date, profile: Profile,
         "mean_days_to_housing": F.avg(F.when(housed & F.col("start_date").isNotNull(),
                                              F.datediff(F.col("end_date"), F.col("start_date")))
                                       ).cast("double"),
-        "returned_to_active": F.count_if(active & F.coalesce(
-            F.col("return_date").between(F.lit(first), F.lit(last)), F.lit(False))),
     }
     if "relationship" in columns:
         out["active_children"] = F.count_if(active & F.coalesce(F.col("relationship") == CHILD, F.lit(False)))

@@ -11,9 +11,13 @@ that adaptive execution can split when one client's rows dominate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.cohorts import is_active_at
+
 HISTORY_COLUMNS = ("client_episodes", "client_household_episodes", "first_identified_date",
                    "last_move_in_date", "last_inactive_date")
 
@@ -37,8 +41,9 @@ def client_type_summary(df: DataFrame) -> DataFrame:
 
 
 def attach_history(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Add to ``rows`` (default: all of ``df``) the history that their clients have in ``df``: client_episodes, client_household_episodes, first_identified_date,
-    return_date, last_move_in_date and last_inactive_date.
+    """Add to ``rows`` (default: all of ``df``) the history that their clients have in ``df``:
+    client_episodes, client_household_episodes, first_identified_date, return_date,
+    last_move_in_date and last_inactive_date.
 
     A return is an episode whose client has more than one episode of the same
     household type and whose start differs from the client's first start
@@ -55,6 +60,26 @@ def attach_history(df: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     return joined.withColumn("return_date", F.when(is_return, F.col("start_date")))
 
 
+def returns_by_day(episodes: DataFrame, first: dt.date, last: dt.date, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Returns to active that started from ``first`` to ``last`` and were open at the end of that month.
+
+    One row per client, household type and start day: ``keys`` (columns that depend on the client
+    alone), ``day`` and ``returns``.  A return is what :func:`attach_history` gives a return date.
+    ``episodes`` must cover the whole export.  They are reduced to a client's distinct start days
+    before any shuffle by client, so no episode is joined to its history.
+    """
+    opened = F.when(F.col("start_date").between(F.lit(first), F.lit(last))
+                    & is_active_at(F.last_day("start_date")), F.col("start_date"))
+    per_day = (episodes.groupBy(*keys, "client_id", "household_type", opened.alias("day"))
+               .agg(F.count(F.lit(1)).alias("returns"), F.min("start_date").alias("_first_start")))
+    client = Window.partitionBy("client_id")
+    return (per_day
+            .withColumn("_first_identified", F.min("_first_start").over(client))
+            .withColumn("_of_type", F.sum("returns").over(Window.partitionBy("client_id", "household_type")))
+            .where((F.col("_of_type") > 1) & (F.col("day") != F.col("_first_identified")))
+            .select(*keys, "day", "returns"))
+
+
 def first_identified_by_client(episodes: DataFrame) -> DataFrame:
     """Each client's earliest start date (null when every start is unknown)."""
     return episodes.groupBy("client_id").agg(F.min("start_date").alias("first_identified_date"))

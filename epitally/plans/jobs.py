@@ -320,7 +320,7 @@ def earliest_per_client(spark: SparkSession, tables_dir: str, year: int = 2024,
 def monthly_report(spark: SparkSession, tables_dir: str, profile: str, year: int = 2024,
                    month: int = 3) -> DataFrame:
     """A profile's monthly figures in one row."""
-    return R.monthly_report(_enriched(spark, tables_dir, profile), year, month, profile)
+    return R.monthly_report(_classified(spark, tables_dir, profile), year, month, profile)
 
 
 def pool_monthly_report(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
@@ -345,8 +345,7 @@ def composition_monthly_report(spark: SparkSession, tables_dir: str, year: int =
 
 
 def _figures(spark, tables_dir, profile, year, month, names):
-    read = _enriched if "returned_to_active" in names else _classified
-    return R.monthly_metrics(read(spark, tables_dir, profile), year, month, profile, names)
+    return R.monthly_metrics(_classified(spark, tables_dir, profile), year, month, profile, names)
 
 
 def criteria_exits_by_population(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
@@ -406,7 +405,7 @@ def monthly_series_report(spark: SparkSession, tables_dir: str, profile: str = "
                           first=DEFAULT_RANGE[0], last=DEFAULT_RANGE[1]) -> DataFrame:
     """The profile's monthly report for every month of a range, empty months included."""
     validate_month_range(first, last)
-    return S.monthly_series(_enriched(spark, tables_dir, profile), first, last, profile)
+    return S.monthly_series(_classified(spark, tables_dir, profile), first, last, profile)
 
 
 def monthly_report_by_household_type(spark: SparkSession, tables_dir: str, profile: str = "pool",
@@ -512,7 +511,7 @@ def snapshot_and_report_from_csv(spark: SparkSession, tables_dir: str, csv_expor
     """A profile's snapshot from the provider's CSV export; the month's report is written beside it."""
     inp = E.Inputs.load(spark, tables_dir, csv_export)
     snapshot = P.run_monthly_snapshot(inp, year, month, profile, out_dir)
-    write_snapshot_csv(R.monthly_report(E.enriched_episodes(inp, profile), year, month, profile),
+    write_snapshot_csv(R.monthly_report(E.classified_of(inp, profile), year, month, profile),
                        os.path.join(out_dir, "report"))
     return snapshot
 
@@ -640,6 +639,6 @@ def roster_chronic_snapshot(spark: SparkSession, tables_dir: str, year: int = 20
     out_dir = out_dir or job_folder(spark, "roster_chronic_snapshot", tables_dir, year, month)
     inp = _inputs(spark, tables_dir)
     cleaned = roster.clean_roster(inp.roster)
-    episodes = roster.chronic_by_roster(E.enriched_episodes(inp, "composition"), cleaned)
+    episodes = roster.chronic_by_roster(E.classified_of(inp, "composition"), cleaned)
     write_snapshot_csv(R.monthly_report(episodes, year, month, "composition"), os.path.join(out_dir, "report"))
     return roster.chronic_by_roster(P.monthly_snapshot(inp, year, month, "composition"), cleaned)

@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import month_index, month_number, month_start_from_index, validate_month_range
+from epitally.functions.dates import month_bounds, month_index, month_number, month_start_from_index, validate_month_range
 from epitally.functions.metrics import POPULATIONS, population_conditions, report_columns
+from epitally.operators.history import returns_by_day
 from epitally.profiles import CHILD, HOUSED, INACTIVE, NO_LONGER_MEETS, Profile, get_profile
 
 Month = tuple[int, int]
@@ -46,7 +47,7 @@ def _flag(cond: Column) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile | str,
+def month_intervals(episodes: DataFrame, first: Month, last: Month, profile: Profile | str,
                     keys: tuple[str, ...] = ()) -> DataFrame:
     """Per episode, up to three clipped month intervals ``[_lo, _hi]`` with indicator columns.
 
@@ -66,9 +67,8 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
     cat = F.col("exit_category")
     nlm = cat == NO_LONGER_MEETS
     zero = F.lit(0).cast("long")
-    returned = F.col("return_date").isNotNull() if "return_date" in enriched.columns else F.lit(False)
     pops = population_conditions(p)
-    child = F.col("relationship") == CHILD if "relationship" in enriched.columns else F.lit(False)
+    child = F.col("relationship") == CHILD if "relationship" in episodes.columns else F.lit(False)
 
     def event(lo: Column, hi: Column, values: dict[str, Column]) -> Column:
         # greatest/least skip nulls, so a missing date must null the interval explicitly.
@@ -84,7 +84,6 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
     })
     start_month = event(s_m, s_m, {
         "inflow_active": _flag(active_at_start),
-        "returned_to_active": _flag(active_at_start & returned),
         "inflow_snapshot": _flag(active_at_start) + _flag(exited_in_start_month),
     })
     exit_values = {
@@ -101,7 +100,7 @@ def month_intervals(enriched: DataFrame, first: Month, last: Month, profile: Pro
         exit_values[f"nlm_{name}"] = _flag(nlm & cond)
     exit_month = event(e_m, e_m, exit_values)
 
-    return (enriched.select(*keys, F.explode(F.array(active_run, start_month, exit_month)).alias("_ev"))
+    return (episodes.select(*keys, F.explode(F.array(active_run, start_month, exit_month)).alias("_ev"))
             .select(*keys, "_ev.*")
             .where(F.col("_lo") <= F.col("_hi")))
 
@@ -150,10 +149,10 @@ def distinct_by_month(pairs: DataFrame, value: str, months: DataFrame) -> DataFr
             .select("_m", F.sum(F.coalesce("_g", F.lit(0).cast("long"))).over(running).alias("_n")))
 
 
-def active_family_intervals(enriched: DataFrame, first: Month, last: Month, profile: Profile,
+def active_family_intervals(episodes: DataFrame, first: Month, last: Month, profile: Profile,
                             keys: tuple[str, ...] = ()) -> DataFrame:
     """Active-run intervals of rows typed with the profile's family label, per family name."""
-    fam = enriched.where((F.col("household_type") == profile.family_label) & F.col("family_name").isNotNull())
+    fam = episodes.where((F.col("household_type") == profile.family_label) & F.col("family_name").isNotNull())
     return (month_intervals(fam, first, last, profile, keys=(*keys, "family_name"))
             .where(F.col("active_rows") > 0))
 
@@ -178,46 +177,53 @@ def series_from_parts(per_interval: DataFrame, family_pairs: DataFrame | None, m
     return out.select("report_month", *[figures[n].alias(n) for n in cols[1:]])
 
 
-def series_parts(enriched: DataFrame, first: Month, last: Month, profile: Profile | str,
+def series_parts(episodes: DataFrame, first: Month, last: Month, profile: Profile | str,
                  keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame | None]:
-    """Per-interval sums and family intervals of enriched episodes, optionally per key."""
+    """Per-interval sums and family intervals of all classified episodes, optionally per key.
+
+    Keys must depend on the client alone.
+    """
     p = get_profile(profile)
-    per_interval = interval_sums(month_intervals(enriched, first, last, p, keys=keys), FIELDS, keys)
+    month, zero = month_index("day"), F.lit(0).cast("long")
+    returns = (returns_by_day(episodes, month_bounds(*first)[0], month_bounds(*last)[1], keys)
+               .groupBy(*keys, month.alias("_lo"), month.alias("_hi")).agg(F.sum("returns").alias("returned_to_active"))
+               .withColumns({n: zero for n in FIELDS if n != "returned_to_active"}))
+    per_interval = interval_sums(month_intervals(episodes, first, last, p, keys=keys), FIELDS, keys).unionByName(returns)
     family_pairs = None
     if "active_families" in report_columns(p):
-        family_pairs = (active_family_intervals(enriched, first, last, p, keys=keys)
+        family_pairs = (active_family_intervals(episodes, first, last, p, keys=keys)
                         .select(*keys, "family_name", "_lo", "_hi").distinct())
     return per_interval, family_pairs
 
 
-def monthly_series(enriched: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
+def monthly_series(episodes: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
     """The profile's monthly report for every month from ``first`` to ``last``."""
-    months = month_list(enriched.sparkSession, first, last)
-    per_interval, family_pairs = series_parts(enriched, first, last, profile)
+    months = month_list(episodes.sparkSession, first, last)
+    per_interval, family_pairs = series_parts(episodes, first, last, profile)
     return series_from_parts(per_interval, family_pairs, months, profile)
 
 
-def monthly_report_by_household_type(enriched: DataFrame, first: Month, last: Month,
+def monthly_report_by_household_type(episodes: DataFrame, first: Month, last: Month,
                                      profile: Profile | str) -> DataFrame:
     """Active, inflow and exit figures per month and household type (null type its own group)."""
     fields = ("active_rows", "exited_rows", "inflow_active", "housing_placements", "moved_to_inactive",
               "criteria_exits")
-    sums = sum_by_month(month_intervals(enriched, first, last, profile, keys=("household_type",)),
+    sums = sum_by_month(month_intervals(episodes, first, last, profile, keys=("household_type",)),
                         fields, keys=("household_type",))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     return (sums.where((F.col("active_rows") + F.col("exited_rows")) > 0)
             .join(F.broadcast(months), "_m")
             .select("report_month", "household_type", "active_rows", "inflow_active", "housing_placements",
                     "moved_to_inactive", "criteria_exits"))
 
 
-def monthly_client_status(enriched: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
+def monthly_client_status(episodes: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
     """Per client and month: active and exited row counts and a status label."""
     sums = sum_by_month(
-        month_intervals(enriched, first, last, profile, keys=("client_id",))
+        month_intervals(episodes, first, last, profile, keys=("client_id",))
         .where((F.col("active_rows") + F.col("exited_rows")) > 0),
         ("active_rows", "exited_rows"), keys=("client_id",))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     status = (F.when(F.col("exited_rows") == 0, F.lit("active"))
               .when(F.col("active_rows") == 0, F.lit("exited")).otherwise(F.lit("both")))
     return (sums.where((F.col("active_rows") + F.col("exited_rows")) > 0)
@@ -225,11 +231,11 @@ def monthly_client_status(enriched: DataFrame, first: Month, last: Month, profil
             .select("client_id", "report_month", status.alias("status"), "active_rows", "exited_rows"))
 
 
-def snapshot_reconciliation(enriched: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
+def snapshot_reconciliation(episodes: DataFrame, first: Month, last: Month, profile: Profile | str) -> DataFrame:
     """Per month: active, exited and both rows, snapshot rows and distinct snapshot clients."""
-    intervals = month_intervals(enriched, first, last, profile, keys=("client_id",))
+    intervals = month_intervals(episodes, first, last, profile, keys=("client_id",))
     sums = sum_by_month(intervals, ("active_rows", "exited_rows", "both_rows"))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     clients = distinct_by_month(
         intervals.where((F.col("active_rows") + F.col("exited_rows")) > 0), "client_id", months)
     z = F.lit(0).cast("long")
@@ -243,7 +249,7 @@ def snapshot_reconciliation(enriched: DataFrame, first: Month, last: Month, prof
         F.coalesce("_n", z).alias("snapshot_clients"))
 
 
-def approx_active_clients_by_month(enriched: DataFrame, first: Month, last: Month, profile: Profile | str,
+def approx_active_clients_by_month(episodes: DataFrame, first: Month, last: Month, profile: Profile | str,
                                    lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct clients active per month, from mergeable HyperLogLog sketches.
 
@@ -252,37 +258,37 @@ def approx_active_clients_by_month(enriched: DataFrame, first: Month, last: Mont
     interval sketches are then merged per month.  ``lg_config_k`` = 14 keeps
     the relative standard error under one percent.
     """
-    runs = (month_intervals(enriched, first, last, profile, keys=("client_id",))
+    runs = (month_intervals(episodes, first, last, profile, keys=("client_id",))
             .where(F.col("active_rows") > 0))
     sketches = runs.groupBy("_lo", "_hi").agg(F.hll_sketch_agg("client_id", lg_config_k).alias("_sk"))
     per_month = (sketches.select(F.explode(F.sequence("_lo", "_hi")).alias("_m"), "_sk")
                  .groupBy("_m").agg(F.hll_union_agg("_sk").alias("_sk")))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     return months.join(per_month, "_m", "left").select(
         "report_month",
         F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("double").alias("active_clients_estimate"))
 
 
-def approx_days_to_housing_quantiles(enriched: DataFrame, first: Month, last: Month, accuracy: int = 10_000
+def approx_days_to_housing_quantiles(episodes: DataFrame, first: Month, last: Month, accuracy: int = 10_000
                                      ) -> DataFrame:
     """Per month with housed exits: exact count, approximate median and 90th percentile of days."""
     f, l_ = month_number(*first), month_number(*last)
     e_m = month_index("end_date")
-    housed = (enriched.where((F.col("exit_category") == HOUSED) & F.col("start_date").isNotNull()
+    housed = (episodes.where((F.col("exit_category") == HOUSED) & F.col("start_date").isNotNull()
                              & F.col("end_date").isNotNull())
               .select(e_m.alias("_m"), F.datediff("end_date", "start_date").alias("_days"))
               .where(F.col("_m").between(f, l_)))
     q = (housed.groupBy("_m").agg(
         F.count(F.lit(1)).alias("housed_exits"),
         F.percentile_approx("_days", [0.5, 0.9], accuracy).alias("_q")))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     return q.join(F.broadcast(months), "_m").select(
         "report_month", "housed_exits",
         F.col("_q")[0].cast("double").alias("median_days"),
         F.col("_q")[1].cast("double").alias("p90_days"))
 
 
-def monthly_exit_reasons(enriched: DataFrame, first: Month, last: Month) -> DataFrame:
+def monthly_exit_reasons(episodes: DataFrame, first: Month, last: Month) -> DataFrame:
     """Exited rows per month, raw dismissal reason and the category it was given.
 
     Shows which reasons -- including unmapped ones, whose category is null --
@@ -290,9 +296,9 @@ def monthly_exit_reasons(enriched: DataFrame, first: Month, last: Month) -> Data
     """
     f, l_ = month_number(*first), month_number(*last)
     e_m = month_index("end_date")
-    exits = (enriched.where(F.col("end_date").isNotNull())
+    exits = (episodes.where(F.col("end_date").isNotNull())
              .select(e_m.alias("_m"), "dismissal_reason", "exit_category")
              .where(F.col("_m").between(f, l_))
              .groupBy("_m", "dismissal_reason", "exit_category").agg(F.count(F.lit(1)).alias("exits")))
-    months = month_list(enriched.sparkSession, first, last)
+    months = month_list(episodes.sparkSession, first, last)
     return exits.join(F.broadcast(months), "_m").select("report_month", "dismissal_reason", "exit_category", "exits")

@@ -112,3 +112,11 @@ def test_archive_month_that_became_empty_is_emptied(spark, scratch):
 def test_figures_without_history_do_not_join_it(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "_first_start" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.shelter_monthly_report, jobs.monthly_series_report])
+def test_reports_join_no_episode_to_its_history(spark, job):
+    spark.catalog.clearCache()
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not [line for line in joins if "client_id" in line or "_h_client" in line]
