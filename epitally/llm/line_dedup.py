@@ -1,11 +1,12 @@
 """Remove passages of whole lines that already occurred earlier in the corpus.
 
 Every line gets a number for its text.  Prefix doubling then names longer and longer runs:
-the name of the 2k lines from a line on is made of two names of k lines.  A line's *passage*
-is the shortest run from it on that reaches ``min_words`` words, named by two overlapping
-runs of a power of two.  All lines whose passages share a name begin the same text; the
-first in the corpus stays, and the passages of the others are deleted.  Overlapping passages
-add up to the longest repeated runs.
+the name of the 2k lines from a line on is made of two names of k lines.  A *passage* is the
+shortest run of ``min_words`` words or more that begins at a line, or the shortest that ends at
+one, named by two overlapping runs of a power of two.  Passages that share a name are the same
+text; the first in the corpus stays, and the others are deleted.  The passages that begin
+within a longest repeated run cover it up to its last ``min_words`` words, and the one that ends
+where the run ends covers the rest.
 """
 
 from __future__ import annotations
@@ -35,14 +36,22 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .withColumn("before", F.sum("words").over(in_doc) - F.col("words")))
     reach = Window.partitionBy("doc_id").orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
     lines = lines.withColumn("length", F.count("*").over(reach)).withColumn("passage_words", F.sum("words").over(reach))
+    # the shortest runs that end at a line and begin here: without this line they are too short
+    ending = Window.partitionBy("doc_id").orderBy("up_to").rangeBetween(Window.currentRow, min_words - 1)
+    lines = (lines.withColumn("up_to", F.col("before") + F.col("words"))
+             .withColumn("ends", F.collect_list("up_to").over(ending)))
+    longer = F.expr("filter(transform(ends, (up_to, i) -> struct(i + 1L as length, up_to - before as passage_words)), "
+                    "p -> p.length > length)")
+    lines = lines.withColumn("passages", F.when(F.col("passage_words") >= min_words, F.concat(
+        F.array(F.struct("length", "passage_words")), longer)))
     levels = (min_words - 1).bit_length()
     for k in range(levels):
         lines = lines.withColumn(f"run_{k + 1}", F.xxhash64(f"run_{k}", F.lead(f"run_{k}", 2**k).over(in_doc)))
-    runs = stored(lines.select("doc_id", "at", "line", "length", "passage_words",
+    runs = stored(lines.select("doc_id", "at", "line", "passages",
                                F.array(*[f"run_{k}" for k in range(levels + 1)]).alias("runs")), "line-runs")
 
     level = F.floor(F.log2("length")).cast("int")
-    starts = (runs.where(F.col("passage_words") >= min_words).withColumn("level", level)
+    starts = (runs.select("doc_id", "line", "runs", F.inline("passages")).withColumn("level", level)
               .select("doc_id", "line", "length", "passage_words", "level", F.expr("runs[level]").alias("head"),
                       F.expr("line + length - shiftleft(1, level)").alias("tail_line")))
     tails = runs.select("doc_id", F.col("line").cast("long").alias("tail_line"), "runs")

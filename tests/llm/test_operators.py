@@ -178,6 +178,26 @@ def test_repeated_passages_go_and_short_ones_stay(docs):
     assert rows[11].removed_lines == [] and rows[0].text is None and rows[4].text == TEXTS[4]
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    # Made up for the test: lines of 1 to 60 words, drawn from few so that runs of every shape repeat.
+    rng = np.random.default_rng(5)
+    pool = [_words(20 + i, n) for i, n in enumerate([60, 10, 10, 10, 10, 1, 3, 25, 30, 49])]
+    run = pool[:5]
+    texts = [["a", *run, "b"], ["c", *run, "d"]] + [[pool[i] for i in rng.integers(10, size=12)] for _ in range(40)]
+    seen, expected = set(), {}
+    for doc_id, lines in enumerate(texts):
+        gone = expected[doc_id] = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                passage = tuple(lines[start:end])
+                if len(" ".join(passage).split()) >= 50:
+                    gone |= set(range(start, end)) if passage in seen else set()
+                    seen.add(passage)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = line_dedup.without_repeated_lines(docs).collect()
+    assert expected[1] == {1, 2, 3, 4, 5} and {r.doc_id: set(r.removed_lines) for r in rows} == expected
+
+
 def test_fingerprints_recover_what_differs():
     left, right = (fingerprints.piece_digests(t) for t in (_BASE * 40, _BASE * 39 + _words(9, 300)))
     none = fingerprints.piece_digests("")[:0]
