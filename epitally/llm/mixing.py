@@ -142,11 +142,13 @@ def mix_sources(docs: DataFrame, weights: Callable[[Sequence[str | None]], Seque
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: a row per copy taken, all columns kept, texts cut where a target ends.
 
+    Rows are distributed and sorted by shard, and within a shard by their shuffled place.
     ``doc_id`` must be unique in ``docs``; rows without one are not taken.  ``n_chars``, if
     present, is set to the length of a cut text.  Options are those of :func:`mix_sources`.
     """
     taken = (mix_sources(docs, **options).select("doc_id", "size", F.explode("copies").alias("copy"))
-             .select("doc_id", F.when(F.col("copy.words") < F.col("size"), F.col("copy.words")).alias("cut_words"))
+             .select("doc_id", F.when(F.col("copy.words") < F.col("size"), F.col("copy.words")).alias("cut_words"),
+                     F.col("copy.shard").alias("to_shard"), F.col("copy.place").alias("to_place"))
              .withColumnRenamed("doc_id", "taken_id"))
     joined = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
     is_cut = F.col("cut_words").isNotNull()
@@ -155,9 +157,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(is_cut, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    return out.orderBy("to_shard", "to_place", "taken_id").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents mixed by source to one and a half times the corpus, no document over twice."""
-    return mix_sources(spark.read.parquet(table_path(tables_dir, "documents"))).drop("copies")
+    """All documents mixed by source to one and a half times the corpus, no document over twice.
+
+    ``shards`` and ``places`` hold one entry per copy taken.
+    """
+    return (mix_sources(spark.read.parquet(table_path(tables_dir, "documents")))
+            .withColumns({"shards": F.col("copies.shard"), "places": F.col("copies.place")}).drop("copies"))

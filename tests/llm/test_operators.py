@@ -105,6 +105,19 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert sum(len(r.text.encode().split()) for r in out.collect()) == taken
 
 
+def test_mixed_documents_come_by_shard_and_place(docs):
+    unique = docs.dropDuplicates(["doc_id"])
+    copies = sorted((c.shard, c.place, r.doc_id) for r in mixing.mix_sources(unique, shards=3).collect() for c in r.copies)
+    assert [r.doc_id for r in mixing.mixed_documents(unique, shards=3).collect()] == [c[2] for c in copies]
+
+
+def test_document_mix_tells_shard_and_place_of_every_copy(spark, docs, scratch):
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    got = sorted((str(r.doc_id), r.taken, r.shards, r.places) for r in mixing.document_mix(spark, scratch).collect())
+    assert got == sorted((str(r.doc_id), r.taken, [c.shard for c in r.copies], [c.place for c in r.copies])
+                         for r in mixing.mix_sources(docs).collect())
+
+
 def test_blocks_are_split_without_loss():
     blocks = np.array([5, 0, 300])
     parts = mixing.split_blocks(blocks, 7, np.random.default_rng(0))
