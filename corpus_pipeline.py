@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.llm.common import stored
 from epitally.llm.exact_dedup import without_exact_copies
-from epitally.llm.language import UNDETERMINED, fit, language_of
+from epitally.llm.language import fit, in_known_language, score_bounds
 from epitally.llm.mixing import mixed_documents
 from epitally.llm.near_dedup import without_near_duplicates
 from epitally.llm.packing import pack
@@ -22,8 +22,11 @@ from epitally.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and texts without letters."""
-    return docs.where(language_of("text", fit(docs))["lang"] != UNDETERMINED)
+    """Drop null texts, texts without letters, and texts in none of the languages that ``lang`` names.
+
+    If no document has a ``lang``, every text with a letter stays.
+    """
+    return docs.where(in_known_language("text", fit(docs), score_bounds(docs)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -130,6 +130,43 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
 
 
+def score_bounds(labelled: DataFrame) -> dict[str, float]:
+    """The least score of a text that counts as written in a language, for each language.
+
+    The filters are fitted without the held-out documents, which are then scored.  A bound is
+    three quarters of the score that 99 % of a language's held-out documents reach, so that
+    unusual texts stay.  A language that none of them confirms has no bound.
+    """
+    filters = fit(labelled.where(~is_held_out()))
+    if not filters.languages:
+        return {}
+    scored = (labelled.where(is_held_out() & F.col("lang").isNotNull())
+              .select("lang", language_of("text", filters).alias("found")).where("lang = found.lang"))
+    reached = scored.groupBy("lang").agg(F.percentile(F.round("found.score", 3), 0.01).alias("score"))
+    return {r["lang"]: 0.75 * r["score"] for r in reached.collect()}
+
+
+def in_known_language(text: Column | str, filters: LanguageFilters, bounds: dict[str, float]) -> Column:
+    """Whether a text has letters and reaches the bound of its language.
+
+    A language without a bound takes the lowest of the others.  Filters fitted on no labelled
+    document can reject nothing, so every text with a letter passes.
+    """
+    lowest = min(bounds.values(), default=0.0)
+
+    def passes(text: str | None) -> bool:
+        if text is None or not _LETTER.search(text):
+            return False
+        lang, score = _identify(text, filters)
+        return not filters.languages or score >= bounds.get(lang, lowest)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([passes(t) for t in texts], dtype="bool")
+
+    return known(text)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, fitted on the two thirds that are not held out."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
