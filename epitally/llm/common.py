@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.session import work_root
@@ -27,3 +30,28 @@ def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Data
     path = shared_path(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joined_sha256(parts: DataFrame, keys: list[str], order: list[str], part: str, separator: str) -> DataFrame:
+    """SHA-256 per key over its parts, in order and joined by a separator: ``keys`` and ``sha256`` in hexadecimal.
+
+    The parts stream through the hash, so a key with very many of them needs no more memory than others.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, running = None, None
+        for batch in batches:
+            done = []
+            for key, text in zip(batch[keys].itertuples(index=False, name=None), batch[part]):
+                if key == current:
+                    running.update((separator + text).encode())
+                    continue
+                if running:
+                    done.append((*current, running.hexdigest()))
+                current, running = key, hashlib.sha256(text.encode())
+            yield pd.DataFrame(done, columns=[*keys, "sha256"])
+        if running:
+            yield pd.DataFrame([(*current, running.hexdigest())], columns=[*keys, "sha256"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in parts.select(*keys).schema)
+    return (parts.select(*keys, *order, part).repartition(*keys).sortWithinPartitions(*keys, *order)
+            .mapInPandas(digest, f"{kinds}, sha256 string"))
