@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import join_summary
+
 
 def household_composition(episodes: DataFrame) -> DataFrame:
     """One row per non-null family name: household_size and oldest_age.
@@ -29,6 +31,5 @@ def attach_household_composition(episodes: DataFrame) -> DataFrame:
     The aggregate is joined back rather than computed over a window: a window
     cannot count distinct values and would pool all null names into one group.
     """
-    comp = household_composition(episodes).withColumnRenamed("family_name", "_hh_family")
-    return (episodes.join(comp, episodes["family_name"] == comp["_hh_family"], "left").drop("_hh_family")
+    return (join_summary(episodes, household_composition(episodes), "family_name")
             .withColumn("household_size", F.coalesce(F.col("household_size"), F.lit(0).cast("bigint"))))

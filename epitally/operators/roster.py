@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import join_summary
+
 
 def clean_roster(roster: DataFrame) -> DataFrame:
     """One row per client the roster marks exactly ``CH``; chronic_alt = ``Yes``.
@@ -19,13 +21,12 @@ def clean_roster(roster: DataFrame) -> DataFrame:
 
 def flag_from_roster(episodes: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Every episode, with chronic_alt ``Yes`` for rostered clients; the row count is unchanged."""
-    r = cleaned.withColumnRenamed("client_id", "_r_client")
-    return episodes.join(r, episodes["client_id"] == r["_r_client"], "left").drop("_r_client")
+    return join_summary(episodes, cleaned, "client_id")
 
 
 def rostered_episodes(episodes: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Only the episodes of rostered clients, each once (a semi-join)."""
-    return episodes.join(cleaned.select("client_id"), "client_id", "left_semi")
+    return join_summary(episodes, cleaned.select("client_id"), "client_id", "left_semi")
 
 
 def chronic_code_vs_roster(flagged: DataFrame) -> DataFrame:

@@ -50,14 +50,10 @@ class Inputs:
     exit_reasons: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str, csv_export: str | None = None) -> "Inputs":
-        """Read the four tables from one folder (lazily).
-
-        ``csv_export`` names a CSV export to read instead of the folder's own; its values may hold line breaks.
-        """
+    def load(cls, spark: SparkSession, tables_dir: str, parsed: DataFrame | None = None) -> "Inputs":
+        """Read the four tables from one folder (lazily); ``parsed`` takes the place of the folder's own export."""
         return cls(
-            parsed=(read_enrollments(spark, *export_file(spark, tables_dir)) if csv_export is None
-                    else read_enrollments(spark, csv_export, "csv", multi_line=True)),
+            parsed=read_enrollments(spark, *export_file(spark, tables_dir)) if parsed is None else parsed,
             roster=read_chronic_roster(spark, table_path(tables_dir, "chronic_roster")),
             programs=read_programs(spark, table_path(tables_dir, "programs")),
             exit_reasons=read_exit_reasons(spark, table_path(tables_dir, "exit_reasons")),

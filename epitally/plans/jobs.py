@@ -31,6 +31,7 @@ from epitally.profiles import (
     profile_for_exit_lookup,
     profile_for_ruleset,
 )
+from epitally.sources.enrollments import read_enrollments as read_export
 from epitally.sources.enrollments import read_raw_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup
 from epitally.sources.roster import read_chronic_roster as _read_roster
@@ -58,10 +59,14 @@ def _classified(spark, tables_dir, profile):
 
 def read_enrollments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the export's typed episode rows to ``out_dir/typed_episodes`` and return them read back."""
-    out_dir = out_dir or job_folder(spark, "read_enrollments", tables_dir)
-    parsed, path = _inputs(spark, tables_dir).parsed, os.path.join(out_dir, "typed_episodes")
+    return _typed_episodes(_inputs(spark, tables_dir).parsed,
+                           out_dir or job_folder(spark, "read_enrollments", tables_dir))
+
+
+def _typed_episodes(parsed: DataFrame, out_dir: str) -> DataFrame:
+    path = os.path.join(out_dir, "typed_episodes")
     parsed.write.mode("overwrite").parquet(path)
-    return spark.read.schema(parsed.schema).parquet(path)
+    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
 
 
 def read_chronic_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,13 +245,10 @@ def client_summary(spark: SparkSession, tables_dir: str, profile: str = "pool")
 def client_history_lookup(spark: SparkSession, tables_dir: str, client_id: int | None = None,
                           profile: str = "pool") -> DataFrame:
     """One client's enriched history; without ``client_id``, the lowest client id."""
-    enriched = _enriched(spark, tables_dir, profile)
+    inp = _inputs(spark, tables_dir)
     if client_id is None:
-        target = enriched.agg(F.min("client_id").alias("_target"))
-        picked = enriched.join(target, enriched["client_id"] == target["_target"], "left_semi")
-    else:
-        picked = select_episodes(enriched, client_id=client_id)
-    return picked.select("client_id", "program_name", "start_date", "end_date", "household_type",
+        client_id = inp.parsed.agg(F.min("client_id")).first()[0]
+    return select_episodes(E.enriched_episodes(inp, profile), client_id=client_id).select("client_id", "program_name", "start_date", "end_date", "household_type",
                          "client_household_episodes", "exit_category", "first_identified_date",
                          "return_date", "last_move_in_date")
 
@@ -261,8 +263,7 @@ def episodes_by_household_type(spark: SparkSession, tables_dir: str, household_t
 
 
 def _counts(spark, tables_dir, column, profile):
-    read = _enriched if column == "client_household_episodes" else _classified
-    return counts.value_counts(read(spark, tables_dir, profile), column)
+    return counts.value_counts(_classified(spark, tables_dir, profile), column)
 
 
 def household_type_counts(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
@@ -282,7 +283,9 @@ def chronic_status_counts(spark: SparkSession, tables_dir: str, profile: str = "
 
 def household_counter_distribution(spark: SparkSession, tables_dir: str, profile: str = "pool") -> DataFrame:
     """Episode rows per value of the client-and-household counter, largest first."""
-    return _counts(spark, tables_dir, "client_household_episodes", profile)
+    per_client = client_household_episode_counts(spark, tables_dir, profile)
+    return (per_client.groupBy(F.col("episodes").alias("client_household_episodes"))
+            .agg(F.sum("episodes").alias("rows")).orderBy(F.desc("rows"), "client_household_episodes"))
 
 
 # --- one month ------------------------------------------------------------
@@ -507,9 +510,15 @@ def composition_monthly_snapshot(spark: SparkSession, tables_dir: str, year: int
 
 
 def snapshot_and_report_from_csv(spark: SparkSession, tables_dir: str, csv_export: str, profile: str, year: int,
-                                 month: int, out_dir: str) -> DataFrame:
-    """A profile's snapshot from the provider's CSV export; the month's report is written beside it."""
-    inp = E.Inputs.load(spark, tables_dir, csv_export)
+                                 month: int, out_dir: str, multi_line: bool = True) -> DataFrame:
+    """A profile's snapshot from the provider's CSV export; the month's report is written beside it.
+
+    The CSV files are parsed once, into ``out_dir/typed_episodes``.  One task reads each file; set
+    ``multi_line`` to False if no value holds a line break, so that large files are split.
+    """
+    parsed = read_export(spark, csv_export, "csv", multi_line)
+    prepare.drop_identifiers(parsed, profile)    # fails before anything is written
+    inp = E.Inputs.load(spark, tables_dir, _typed_episodes(parsed, out_dir))
     snapshot = P.run_monthly_snapshot(inp, year, month, profile, out_dir)
     write_snapshot_csv(R.monthly_report(E.classified_of(inp, profile), year, month, profile),
                        os.path.join(out_dir, "report"))

@@ -8,10 +8,13 @@ column, keeping all other values byte for byte.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitally.sources.csv_files import read_csv_by_header
 from epitally.sources.headers import conform_columns
 from epitally.functions.dates import DATE_FORMATS, NULL_TOKENS, null_tokens_to_null, parse_date_text
 
@@ -67,32 +70,38 @@ def export_schema(spark: SparkSession, path: str) -> T.StructType:
                          for n, t in _COLUMNS if n in held])
 
 
+def _by_name(export: DataFrame) -> DataFrame:
+    """The known columns of a CSV export, cast by name because everything in it is text."""
+    return export.select(*[F.expr(f"try_cast(`{n}` AS {t.simpleString()})").alias(n)
+                           for n, t in _COLUMNS if n in export.columns])
+
+
+def read_csv_enrollments(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A CSV export of one or more files, each read by its own header.
+
+    Files may differ in the order of their columns, but all must have the same ones: a column
+    missing from one file may be an identifier under another name.
+    """
+    files = [_by_name(conform_columns(f)) for f in read_csv_by_header(spark, path, multi_line)]
+    held = {n for f in files for n in f.columns}
+    missing = sorted({n for f in files for n in held.difference(f.columns)} | set(REQUIRED_COLUMNS) - held)
+    if missing:
+        raise ValueError(f"enrollment CSV files lack columns {missing}")
+    return reduce(DataFrame.unionByName, files)
+
+
 def read_raw_enrollments(spark: SparkSession, path: str, fmt: str = "parquet",
                          multi_line: bool = False) -> DataFrame:
     """Read the export as delivered, dates still text, with the columns it has.
 
-    ``fmt`` is ``parquet`` or ``csv``.  A CSV export is read by header name as
-    text and cast by name, because an explicit CSV schema binds by position;
-    the provider's export headers are renamed to canonical names first.  Set
-    ``multi_line`` if quoted values hold line breaks; one task then reads each file.
+    ``fmt`` is ``parquet`` or ``csv``; the provider's headers of a CSV export are
+    renamed to canonical names.  Set ``multi_line`` if quoted values hold line
+    breaks; one task then reads each file.
     """
     if fmt == "parquet":
         return spark.read.schema(export_schema(spark, path)).parquet(path)
     if fmt == "csv":
-        raw = conform_columns(spark.read.option("header", True).option("escape", '"')
-                              .option("multiLine", multi_line).csv(path))
-        missing = [n for n in REQUIRED_COLUMNS if n not in raw.columns]
-        if missing:
-            raise ValueError(f"enrollment CSV lacks columns {missing}")
-        casts = []
-        for n, t in _COLUMNS:
-            if n not in raw.columns:
-                continue
-            if isinstance(t, T.StringType):
-                casts.append(F.col(f"`{n}`"))
-            else:
-                casts.append(F.expr(f"try_cast(`{n}` AS {t.simpleString()})").alias(n))
-        return raw.select(*casts)
+        return read_csv_enrollments(spark, path, multi_line)
     raise ValueError(f"unsupported export format {fmt!r}")
 
 

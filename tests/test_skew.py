@@ -1,14 +1,17 @@
-"""A client holding a third of all rows: with broadcasts off the history join runs as a
-sort-merge join whose hot partition adaptive execution splits, with no window over episode rows,
-and the results are unchanged.
+"""A client holding a third of all rows: with broadcasts off the joins by client run as
+sort-merge joins whose hot partition adaptive execution splits, with no window over episode rows,
+and the results are unchanged.  Rows without a family name are spread over all tasks.
 
 The rows are generated for the test; programs and reasons are made up.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
 from compare import assert_same_rows, rows_of_spark
+from epitally.operators import roster
+from epitally.operators.households import attach_household_composition
 from epitally.operators.prepare import profile_episodes
 from epitally.plans.enrich import enrich
 from epitally.plans.reports import monthly_report
@@ -55,25 +58,61 @@ def _report(spark):
     return monthly_report(enriched, 2023, 9, POOL), enriched
 
 
-def test_hot_client_history_join(spark):
-    want = rows_of_spark(_report(spark)[0])
+@pytest.fixture
+def splitting(spark):
+    """Call it to switch broadcasts off and to split even small partitions, until the test ends."""
     saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
-    try:
-        for k, v in SKEW_CONF.items():
+    yield lambda: [spark.conf.set(k, v) for k, v in SKEW_CONF.items()]
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
             spark.conf.set(k, v)
-        report, enriched = _report(spark)
-        got = rows_of_spark(report)
-        enriched.write.format("noop").mode("overwrite").save()
-        rows = enriched.collect()
-        plan = enriched._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+
+
+def _rows_and_plan(df):
+    rows = df.collect()
+    return rows, df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_client_history_join(spark, splitting):
+    want = rows_of_spark(_report(spark)[0])
+    splitting()
+    report, enriched = _report(spark)
+    got = rows_of_spark(report)
+    rows, plan = _rows_and_plan(enriched)
     assert_same_rows(got, want)
     assert "SortMergeJoin(skew=true)" in plan          # the hot client's partition is split
     assert "Window [" not in plan.split("SortMergeJoin")[0]
     hot = [r for r in rows if r["client_id"] == 1]
     assert len(hot) == 10000 and {r["client_episodes"] for r in hot} == {10000}
+
+
+def test_hot_client_roster_joins(spark, splitting):
+    splitting()
+    eps = profile_episodes(parse_enrollments(_hot_export(spark)), POOL)
+    listed = spark.createDataFrame([(1, "CH"), (1, "CH"), (11, "CH"), (12, "Not CH"), (5, "CH")],
+                                   "client_id long, chronic_code string")
+    cleaned = roster.clean_roster(listed.repartition(4))
+    flagged, plan = _rows_and_plan(roster.flag_from_roster(eps, cleaned))
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(flagged) == eps.count()
+    assert {r["client_id"] for r in flagged if r["chronic_alt"] == "Yes"} == {1, 11}
+    kept, plan = _rows_and_plan(roster.rostered_episodes(eps, cleaned))
+    assert "SortMergeJoin(skew=true)" in plan
+    assert len(kept) == 10001 and kept[0].asDict().keys() == dict(eps.dtypes).keys()
+
+
+def test_family_names_null_or_hot(spark, splitting):
+    splitting()
+    # A third of the rows have no family name and a third share one.
+    name = F.element_at(F.array(F.lit(None), F.lit("Hot"), F.concat(F.lit("F"), F.col("client_id").cast("string"))),
+                        (F.unix_timestamp("updated_at") % 3 + 1).cast("int"))
+    eps = parse_enrollments(_hot_export(spark)).withColumns({"family_name": name, "age": F.lit(30)}).repartition(4)
+    joined = attach_household_composition(eps).withColumn("task", F.spark_partition_id())
+    rows, plan = _rows_and_plan(joined)
+    assert "SortMergeJoin(skew=true)" in plan and len(rows) == 30000
+    nameless = [r for r in rows if r["family_name"] is None]
+    assert {(r["household_size"], r["oldest_age"]) for r in nameless} == {(0, None)}
+    tasks = [r["task"] for r in nameless]
+    assert max(map(tasks.count, set(tasks))) < len(nameless) / 4

@@ -88,3 +88,37 @@ def test_clock_time_is_kept_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert read == held
+
+
+def _export_files(spark, path, *parts):
+    """One CSV folder of several files; each part names the columns of its file, in order."""
+    raw = _export(spark)
+    headers = {v: k for k, v in EXPORT_HEADERS.items()}
+    for i, columns in enumerate(parts):
+        (raw.where(f"pmod(xxhash64(client_id, updated_at), {len(parts)}) = {i}")
+         .select([raw[c].cast("string").alias(headers.get(c, c)) for c in columns]).coalesce(1)
+         .write.mode("append").option("header", True).option("escape", '"').option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def test_csv_files_with_other_column_orders(spark, scratch):
+    columns = _export(spark).columns
+    _export_files(spark, scratch + "/export", columns, columns[::-1], columns[5:] + columns[:5])
+    found = read_enrollments(spark, scratch + "/export", fmt="csv", multi_line=True)
+    held = read_enrollments(spark, data_dir("sf0.001") + "/enrollments.parquet")
+    assert_same_rows(rows_of_spark(found.select(held.columns)), rows_of_spark(held))
+    snapshot = jobs.snapshot_and_report_from_csv(spark, data_dir("sf0.001"), scratch + "/export", "shelter", 2024, 3,
+                                                 scratch + "/out")
+    assert_same_rows(rows_of_spark(snapshot), rows_of_spark(jobs.shelter_monthly_snapshot(spark, data_dir("sf0.001"))))
+
+
+@pytest.mark.parametrize("lacking", [0, 1])
+def test_one_csv_file_without_an_identifier_fails(spark, scratch, lacking):
+    columns = _export(spark).columns
+    parts = [columns, columns]
+    parts[lacking] = [c for c in columns if c != "name"]
+    _export_files(spark, scratch + "/export", *parts)
+    with pytest.raises(ValueError, match="name"):
+        jobs.snapshot_and_report_from_csv(spark, data_dir("sf0.001"), scratch + "/export", "pool", 2024, 3,
+                                          scratch + "/out")
+    assert not os.path.exists(scratch + "/out")
