@@ -16,6 +16,19 @@ from epitally.session import work_root
 ASCII_SPACES = (" ", "\t", "\n", "\x0b", "\x0c", "\r")
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def keep_text_batches_small(spark: SparkSession, rows: int = 500) -> None:
+    """Hand whole texts to Python workers in batches of ``rows``, for the rest of the session.
+
+    Spark's default of 10,000 rows suits numbers; that many long texts fill a worker's memory, and
+    workers keep what they once took.  A lower setting of the session stays.
+    """
+    if int(spark.conf.get(_BATCH_ROWS)) > rows:
+        spark.conf.set(_BATCH_ROWS, rows)
+
+
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared work folder; nothing is created yet."""
     return os.path.join(work_root(spark), "epitally-llm", f"{name}-{uuid.uuid4().hex}")

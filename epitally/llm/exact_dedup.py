@@ -101,10 +101,16 @@ def exact_copies(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES,
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts, all columns kept.
 
-    A row that repeats both id and text goes too.  Rows without an id stay, unless both repeat.
+    Where an id repeats with different texts, each row goes or stays by its own text.  A row that
+    repeats both id and text goes too.  Rows without an id stay, unless their text repeats among them.
     """
-    dropped = exact_copies(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    def key(text_digest):    # a struct equals another even if the id in it is null
+        return F.struct("doc_id", F.unhex(text_digest).alias("digest")).alias("key")
+
+    stays = exact_copies(docs).where("kept or doc_id is null").select(key("text_sha256")).distinct()
+    rows = docs.select(key(F.sha2(without_spaces(F.col("text")), 256)), F.struct("*").alias("row"))
+    return (rows.join(stays, "key", "left_semi").groupBy("key")
+            .agg(F.max_by("row", F.coalesce(F.length("row.text"), F.lit(0))).alias("row")).select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language identification by n-gram filters that answer for all languages at once.
 
 Each language has a Bloom filter of its most frequent four-byte sequences.  The
-filters are stored bit-sliced: one table of 64-bit words in which bit ``i`` of a slot
-belongs to language ``i``.  Probing a sequence is a few look-ups joined by AND, which
+filters are stored bit-sliced: tables of 64-bit words, one for every 64 languages, in
+which a bit of a slot belongs to a language.  Probing a sequence is a few look-ups joined by AND, which
 give the set of all languages that contain it.  A text's language is the one whose
 filter holds the largest share of the text's sequences, after the share that false
 positives explain is taken off.
@@ -10,7 +10,7 @@ positives explain is taken off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from epitally.sources.tables import table_path
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64
+LANGUAGES_PER_TABLE = 64
 SAMPLE_PER_LANGUAGE = 500     # labelled documents read per language to fit the filters
 GRAMS_PER_LANGUAGE = 4000     # most frequent sequences kept per language
 SLOTS = 1 << 17
@@ -30,13 +30,14 @@ _HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _CHUNK = 1 << 20
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LETTER = regex.compile(r"\p{L}")
+_NOT_PROSE = regex.compile(r"\S*[^\s\p{L}\p{M}\p{P}]\S*|\p{P}+")
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Languages in bit order, the bit-sliced table, and each language's false-positive rate."""
+    """Languages in bit order, the bit-sliced tables, and each language's false-positive rate."""
     languages: tuple[str, ...]
-    table: np.ndarray
+    tables: tuple[np.ndarray, ...]
     false_positives: np.ndarray
 
 
@@ -66,8 +67,12 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     receives only the most frequent sequences of each language.
     """
     usable = labelled.where("doc_id is not null and text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    # A bound on the hash leaves about twice the sample of a frequent language to be put in order.
+    share = usable.groupBy("lang").agg((2.0 * sample_per_language / F.count("*")).alias("share"))
+    order = Window.partitionBy("lang").orderBy("random", "doc_id")
+    chosen = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("random")).join(share, "lang")
+              .where(F.pmod("random", F.lit(2**40)) < F.col("share") * 2**40)
+              .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_per_language).select("doc_id").distinct())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,8 +82,7 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
                     grams, times = np.unique(_grams(piece), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "times": times})
 
-    # at most MAX_LANGUAGES x sample_per_language ids
-    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    sample = usable.select("doc_id", "lang", "text").join(chosen, "doc_id")
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, gram long, times long")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     best = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
@@ -86,15 +90,14 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
            .where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas())
 
     languages = tuple(sorted(top["lang"].unique()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"at most {MAX_LANGUAGES} languages fit the filter, found {len(languages)}")
-    table = np.zeros(SLOTS, np.uint64)
+    tables = tuple(np.zeros(SLOTS, np.uint64) for _ in range(0, len(languages), LANGUAGES_PER_TABLE))
     rates = np.zeros(len(languages))
-    for bit, language in enumerate(languages):
+    for i, language in enumerate(languages):
+        table, bit = tables[i // LANGUAGES_PER_TABLE], i % LANGUAGES_PER_TABLE
         for slots in _slots(top.loc[top["lang"] == language, "gram"].to_numpy().astype(np.uint32)):
             table[slots] |= np.uint64(1 << bit)
-        rates[bit] = np.mean(table >> np.uint64(bit) & np.uint64(1)) ** len(_HASHES)
-    return LanguageFilters(languages, table, rates)
+        rates[i] = np.mean(table >> np.uint64(bit) & np.uint64(1)) ** len(_HASHES)
+    return LanguageFilters(languages, tables, rates)
 
 
 def _identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
@@ -102,10 +105,11 @@ def _identify(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
         return UNDETERMINED, 0.0
     held, total = np.zeros(len(filters.languages)), 0
     for piece in _chunks(text):
-        first, second, third = (filters.table[slots] for slots in _slots(_grams(piece)))
-        masks = first & second & third
-        total += len(masks)
-        held += [np.count_nonzero(masks & np.uint64(1 << bit)) for bit in range(len(held))]
+        first, second, third = _slots(_grams(piece))
+        total += len(first)
+        masks = [table[first] & table[second] & table[third] for table in filters.tables]
+        held += [np.count_nonzero(masks[i // LANGUAGES_PER_TABLE] & np.uint64(1 << i % LANGUAGES_PER_TABLE))
+                 for i in range(len(held))]
     if not total:
         return filters.languages[0], 0.0
     shares = np.clip((held / total - filters.false_positives) / (1 - filters.false_positives), 0, 1)
@@ -116,7 +120,8 @@ def language_of(text: Column | str, filters: LanguageFilters) -> Column:
     """Language and score (0 to 1) of a text column, judged over the whole text.
 
     ``und`` with score 0 stands for a null text, one without any letter, and for
-    filters fitted on no labelled document.
+    filters fitted on no labelled document.  A text with letters that matches no language
+    gets the first one, with score 0.
     """
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
@@ -130,41 +135,49 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
 
 
-def score_bounds(labelled: DataFrame) -> dict[str, float]:
-    """The least score of a text that counts as written in a language, for each language.
+def _prose(text: str | None) -> str:
+    """A text without punctuation and without words that hold digits or signs, which no language explains."""
+    return " ".join(_NOT_PROSE.sub("", text or "").split())
 
-    The filters are fitted without the held-out documents, which are then scored.  A bound is
-    three quarters of the score that 99 % of a language's held-out documents reach, so that
-    unusual texts stay.  A language that none of them confirms has no bound.
+
+def known_language_rule(labelled: DataFrame) -> Callable[[str | None], bool]:
+    """Fit a rule that tells whether a text is written in one of the languages that ``lang`` names.
+
+    A text is rejected if it has no letter, or if its prose scores under half of what every
+    held-out document of its language reaches; prose of one letter or none decides nothing.  The filters are fitted on the other documents.
+    A language without held-out documents takes the lowest bound of the others, and if no document
+    has a label, every text with a letter passes.
     """
     filters = fit(labelled.where(~is_held_out()))
-    if not filters.languages:
-        return {}
-    scored = (labelled.where(is_held_out() & F.col("lang").isNotNull())
-              .select("lang", language_of("text", filters).alias("found")).where("lang = found.lang"))
-    reached = scored.groupBy("lang").agg(F.percentile(F.round("found.score", 3), 0.01).alias("score"))
-    return {r["lang"]: 0.75 * r["score"] for r in reached.collect()}
 
+    @F.pandas_udf("lang string, score double")
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_identify(_prose(t), filters) for t in texts], columns=["lang", "score"])
 
-def in_known_language(text: Column | str, filters: LanguageFilters, bounds: dict[str, float]) -> Column:
-    """Whether a text has letters and reaches the bound of its language.
-
-    A language without a bound takes the lowest of the others.  Filters fitted on no labelled
-    document can reject nothing, so every text with a letter passes.
-    """
+    scored = (labelled.where(is_held_out() & F.col("lang").isNotNull())
+              .select("lang", judge("text").alias("found")).where("lang = found.lang and found.score > 0"))
+    bounds = {r["lang"]: r["score"] / 2 for r in scored.groupBy("lang").agg(F.min("found.score").alias("score")).collect()}
     lowest = min(bounds.values(), default=0.0)
 
-    def passes(text: str | None) -> bool:
+    def known(text: str | None) -> bool:
         if text is None or not _LETTER.search(text):
             return False
-        lang, score = _identify(text, filters)
-        return not filters.languages or score >= bounds.get(lang, lowest)
+        prose = _prose(text)
+        lang, score = _identify(prose, filters)
+        return len(prose) < 2 or lang == UNDETERMINED or score >= bounds.get(lang, lowest)
+
+    return known
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The documents whose text :func:`known_language_rule`, fitted on them, accepts."""
+    known = known_language_rule(docs)
 
     @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([passes(t) for t in texts], dtype="bool")
+    def accepted(texts: pd.Series) -> pd.Series:
+        return pd.Series([known(t) for t in texts], dtype="bool")
 
-    return known(text)
+    return docs.where(accepted("text"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

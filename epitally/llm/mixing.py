@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import itertools
 import math
-import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from epitally.llm.common import stored
 from epitally.sources.tables import table_path
@@ -28,7 +27,6 @@ from epitally.sources.tables import table_path
 CELLS = 4096               # parts of a source's random order, each summed by one task
 BLOCKS_PER_SHARD = 256
 SEED = 17
-_WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
 
 @F.pandas_udf(LongType())
@@ -37,19 +35,6 @@ def word_count(texts: pd.Series) -> pd.Series:
     return pd.Series([0 if t is None else len(t.encode().split()) for t in texts], dtype="int64")
 
 
-@F.pandas_udf(StringType())
-def first_words(texts: pd.Series, words: pd.Series) -> pd.Series:
-    """The text up to the end of its n-th word."""
-    def cut(text: str | None, n: int) -> str | None:
-        if text is None:
-            return None
-        data = text.encode()
-        last = next(itertools.islice(_WORD.finditer(data), int(n) - 1, None), None)
-        return data[:last.end()].decode() if last else text
-
-    return pd.Series([cut(t, n) for t, n in zip(texts, words)], dtype="object")
-
-
 def cycle_weights(sources: Sequence[str | None]) -> list[float]:
     """Weights 3, 1, 2, repeating, over the sources in order."""
     return [(3.0, 1.0, 2.0)[i % 3] for i in range(len(sources))]
@@ -140,24 +125,17 @@ def mix_sources(docs: DataFrame, weights: Callable[[Sequence[str | None]], Seque
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix: a row per copy taken, all columns kept, texts cut where a target ends.
+    """The documents of the mix: a row per copy taken, whole and with all columns.
 
-    Rows are distributed and sorted by shard, and within a shard by their shuffled place.
-    ``doc_id`` must be unique in ``docs``; rows without one are not taken.  ``n_chars``, if
-    present, is set to the length of a cut text.  Options are those of :func:`mix_sources`.
+    The one document in which a source's target ends goes in if at least half of it lies before the
+    end.  Rows are distributed and sorted by shard, and within a shard by their shuffled place.
+    ``doc_id`` must be unique in ``docs``; rows without one are not taken.  Options are those of
+    :func:`mix_sources`.
     """
-    taken = (mix_sources(docs, **options).select("doc_id", "size", F.explode("copies").alias("copy"))
-             .select("doc_id", F.when(F.col("copy.words") < F.col("size"), F.col("copy.words")).alias("cut_words"),
-                     F.col("copy.shard").alias("to_shard"), F.col("copy.place").alias("to_place"))
-             .withColumnRenamed("doc_id", "taken_id"))
-    joined = docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-    is_cut = F.col("cut_words").isNotNull()
-    cut = first_words(F.when(is_cut, F.col("text")), F.col("cut_words"))
-    out = joined.withColumn("text", F.when(is_cut, cut).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(is_cut, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.orderBy("to_shard", "to_place", "taken_id").select(*docs.columns)
+    taken = (mix_sources(docs, **options).select(F.col("doc_id").alias("taken_id"), "size", F.explode("copies").alias("copy"))
+             .where(2 * F.col("copy.words") >= F.col("size")))
+    return (docs.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id") == F.col("taken_id"))
+            .orderBy("copy.shard", "copy.place", "taken_id").select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,19 +35,22 @@ SLICE = 4096     # shingles per matrix slice
 
 
 def sketched(docs: DataFrame, words_each: int) -> DataFrame:
-    """Per document: number of shingles, a 128-bit digest of the set, and its band keys; null if empty."""
+    """Per document: number of shingles, a 128-bit digest of the set, and its band keys; null if empty.
+
+    ``text_hash`` tells rows that repeat an id apart.
+    """
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, text_hash in batch.itertuples(index=False, name=None):
                 items = shingle_set(text, words_each)
                 bands = band_keys(similarity_sketch(items, BANDS * ROWS), BANDS) if len(items) else None
-                rows.append((doc_id, len(items), xxhash.xxh3_128_digest(items) if len(items) else None,
+                rows.append((doc_id, text_hash, len(items), xxhash.xxh3_128_digest(items) if len(items) else None,
                              None if bands is None else bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "bands"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "bands"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInPandas(
+        sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
@@ -102,24 +105,29 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
     """Pairs of groups (``a``, ``b``) joined by a similar pair of documents in a common bucket.
 
     ``members`` has ``band``, ``id`` and ``component``.  In buckets that hold several groups, the
-    documents outside the largest one are compared with all others, block by block: a task holds
-    two blocks of about ``BLOCK`` documents and returns only links.  Buckets with the same members
-    are compared once.
+    documents outside the largest one ask all others, block by block: a task holds two blocks of
+    about ``BLOCK`` documents and returns only links.  A document is sent to one block of asking
+    documents after another, so few that ask cost little however many they ask.  Buckets with the
+    same members are compared once.
     """
     sizes = members.groupBy("band", "component").agg(
         F.count("*").alias("held"), F.bit_xor(F.xxhash64("id")).alias("mark"),
         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mark_2"))
     mixed = (sizes.groupBy("band")
              .agg(F.count("*").alias("groups"), F.sum("held").alias("all_held"), F.bit_xor("mark").alias("mark"),
-                  F.bit_xor("mark_2").alias("mark_2"), F.max(F.struct("held", "component"))["component"].alias("largest"))
+                  F.bit_xor("mark_2").alias("mark_2"), F.max(F.struct("held", "component")).alias("largest"))
              .where("groups > 1").groupBy("all_held", "mark", "mark_2")
              .agg(F.min(F.struct("band", "largest")).alias("bucket"))
-             .select("bucket.*", F.ceil(F.col("all_held") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("id", F.lit(2)), "blocks").cast("int")
-    open_ = members.join(mixed, "band").withColumn("own", own).join(sets, "id")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    asking = F.transform(every, lambda k: F.struct(F.col("own").alias("row"), k.alias("col"), F.lit(True).alias("asks")))
-    asked = F.transform(every, lambda k: F.struct(k.alias("row"), F.col("own").alias("col"), F.lit(False).alias("asks")))
+             .select("bucket.band", F.col("bucket.largest.component").alias("largest"),
+                     F.ceil(F.col("all_held") / BLOCK).cast("int").alias("blocks"),
+                     F.ceil((F.col("all_held") - F.col("bucket.largest.held")) / BLOCK).cast("int").alias("ask_blocks")))
+    mixed = stored(mixed, "mixed-buckets")
+    open_ = members.join(mixed, "band").join(sets, "id")
+    own, own_ask = (F.pmod(F.xxhash64("id", F.lit(2)), n).cast("int") for n in ("blocks", "ask_blocks"))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                         lambda k: F.struct(own_ask.alias("row"), k.alias("col"), F.lit(True).alias("asks")))
+    asked = F.transform(F.sequence(F.lit(0), F.col("ask_blocks") - 1),
+                        lambda k: F.struct(k.alias("row"), own.alias("col"), F.lit(False).alias("asks")))
     dealt = open_.withColumn("at", F.explode(
         F.when(F.col("component") != F.col("largest"), F.concat(asking, asked)).otherwise(asked)))
 
@@ -137,21 +145,16 @@ def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> D
             .applyInPandas(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents linked, directly or through others, by shingle similarity.
-
-    Reads ``doc_id`` (a long) and ``text``.  Returns one row per input row: ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.  Null, empty and
-    blank texts have no shingle and stay alone.  Rows that repeat an id and text are in one
-    group; a row without an id keeps its own row and joins no other group's choice of id.
-    """
+def _grouped(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with the hash of each row's text."""
     rows = stored(sketched(docs, words_each), "sketches")
-    classes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    # Stored tables are shuffled for each join, so that Spark can split a very large class or band.
+    classes = stored(rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id")), "classes")
     classed = rows.drop("bands").join(classes, "set_id", "left")
 
     banded = (rows.join(classes, (rows["set_id"] == classes["set_id"]) & (F.col("doc_id") == F.col("id")))
               .select("id", F.explode("bands").alias("band")))
-    shared = banded.groupBy("band").agg(F.count("*").alias("company")).where("company > 1")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("company")).where("company > 1"), "shared-bands")
     members = stored(banded.join(shared, "band"), "bucket-members")
     company = members.groupBy("id").agg(F.sum("company").alias("company"))
     members = members.drop("company")
@@ -172,17 +175,30 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
              .union(merged.join(groups, merged["component"] == groups["id"], "left_anti")))
 
     return (classed.join(final, "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents linked, directly or through others, by shingle similarity.
+
+    Reads ``doc_id`` (a long) and ``text``.  Returns one row per input row: ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.  Null, empty and
+    blank texts have no shingle and stay alone.  Rows that repeat an id and text are in one
+    group; a row without an id keeps its own row and joins no other group's choice of id.
+    """
+    return _grouped(docs, words_each, percent).drop("text_hash")
+
+
+def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each near-duplicate group, all columns kept; rows without an id stay.
 
-    Options are those of :func:`near_duplicates`.
+    Where an id repeats with different texts, each row goes or stays by its own text.
     """
-    dropped = near_duplicates(docs, **options).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = (_grouped(docs, words_each, percent).where("not kept and doc_id is not null")
+               .select(F.col("doc_id").alias("gone"), F.col("text_hash").alias("gone_text")))
+    same_row = (docs["doc_id"] == dropped["gone"]) & (F.xxhash64(docs["text"]) == dropped["gone_text"])
+    return docs.join(dropped, same_row, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from epitally.llm import (
@@ -73,6 +74,26 @@ def test_exact_copies(docs):
     assert left.columns == docs.columns and left.count() == len(groups)
 
 
+@pytest.mark.parametrize("without_copies", [exact_dedup.without_exact_copies, near_dedup.without_near_duplicates])
+def test_an_id_with_several_texts_keeps_each_that_is_no_copy(spark, without_copies):
+    # Made up for the test: ids 5 and 7 have two texts each, one of them a copy; some rows lack an id.
+    first, second, third = _words(31, 80), _words(32, 80), _words(33, 80)
+    rows = [(5, first), (5, second), (3, second), (7, third), (7, first), (None, third), (None, first)]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, gone string, key int")
+    left = without_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(
+        [(5, first), (3, second), (7, third), (None, third), (None, first)], key=str)
+
+
+def test_shards_have_nearly_equal_bytes(spark):
+    texts = ["x" * int(n) for n in np.random.default_rng(9).integers(0, 900, 700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    held = {r.shard: r.bytes for r in sharding.shard_by_bytes(docs, 7).groupBy("shard").sum("size")
+            .toDF("shard", "bytes").collect()}
+    assert sorted(held) == list(range(7)) and max(held.values()) - min(held.values()) <= 2 * 900
+
+
 def test_shards_are_contiguous_and_balanced(docs):
     rows = sorted(sharding.shard_by_bytes(docs, 3).collect(), key=lambda r: (r.shard, r.slot))
     assert [r.doc_id for r in rows] == sorted([*range(len(TEXTS)), 6])
@@ -97,17 +118,18 @@ def test_mix_meets_targets_exactly_and_repeats(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs, shards=3).collect()))
 
 
-def test_mixed_documents_hold_the_words_taken(docs):
-    unique = docs.dropDuplicates(["doc_id"])
-    taken = sum(r.taken for r in mixing.mix_sources(unique).collect())
+def test_mixed_documents_are_whole(docs):
+    unique = docs.dropDuplicates(["doc_id"]).withColumnsRenamed({"shard": "taken_id", "size": "copy", "id": "row"})
+    copies = {r.doc_id: [c for c in r.copies if 2 * c.words >= r["size"]] for r in mixing.mix_sources(unique).collect()}
     out = mixing.mixed_documents(unique)
-    assert out.columns == docs.columns
-    assert sum(len(r.text.encode().split()) for r in out.collect()) == taken
+    assert out.columns == unique.columns
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == sorted((i, TEXTS[i]) for i, c in copies.items() for _ in c)
 
 
 def test_mixed_documents_come_by_shard_and_place(docs):
     unique = docs.dropDuplicates(["doc_id"])
-    copies = sorted((c.shard, c.place, r.doc_id) for r in mixing.mix_sources(unique, shards=3).collect() for c in r.copies)
+    copies = sorted((c.shard, c.place, r.doc_id) for r in mixing.mix_sources(unique, shards=3).collect() for c in r.copies
+                    if 2 * c.words >= r["size"])
     assert [r.doc_id for r in mixing.mixed_documents(unique, shards=3).collect()] == [c[2] for c in copies]
 
 
@@ -185,6 +207,27 @@ def test_language_needs_letters_and_labels(spark):
     assert [f.lang for f in found] == ["en", "de", "und", "und"] and all(0 <= f.score <= 1 for f in found)
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    # Made up for the test: 70 languages, each with words of its own.
+    prose = {f"l{i:02}": _words(100 + i, 12) for i in range(70)}
+    rows = [(k * 70 + i, text, lang) for k in range(3) for i, (lang, text) in enumerate(prose.items())]
+    filters = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame(list(prose.items()), "lang string, text string")
+    assert asked.where(language.language_of("text", filters)["lang"] == F.col("lang")).count() == 70
+
+
+def test_languages_are_learnt_without_the_held_out_documents(spark, scratch):
+    # Made up for the test: a language whose documents are all held out cannot be predicted.
+    held_out = [i for i in range(300) if zlib.crc32(str(i).encode()) % 3 == 1]
+    known = [i for i in range(300) if i not in held_out]
+    rows = [(i, _words(40 + i % 2, 30), "ab"[i % 2]) for i in known] + [(i, _words(50, 30), "c") for i in held_out]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(scratch + "/documents.parquet")
+    found = {r.doc_id: r for r in language.document_languages(spark, scratch).collect()}
+    assert all(found[i].held_out == (i in held_out) for i in range(300))
+    assert {r.lang_pred for r in found.values()} == {"a", "b"}
+    assert all(found[i].lang_pred == "ab"[i % 2] for i in known)
+
+
 def test_repeated_passages_go_and_short_ones_stay(docs):
     rows = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs.dropDuplicates(["doc_id"])).collect()}
     assert rows[12].removed_lines == [1] and rows[12].text == "y\nz"

@@ -31,3 +31,9 @@ def test_only_texts_in_no_labelled_language_go(spark):
 
     assert kept(docs) == [*range(60), 62]
     assert kept(docs.selectExpr("doc_id", "text", "cast(null as string) as lang")) == [*range(63)]
+
+
+def test_no_text_in_a_labelled_language_is_lost(spark):
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.count() == docs.where(r"text rlike '\\p{L}'").count()
