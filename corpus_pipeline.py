@@ -12,9 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.llm.common import stored
+from epitally.llm.common import keep_text_batches_small, stored
 from epitally.llm.exact_dedup import without_exact_copies
-from epitally.llm.language import fit, in_known_language, score_bounds
+from epitally.llm.language import in_known_language
 from epitally.llm.mixing import mixed_documents
 from epitally.llm.near_dedup import without_near_duplicates
 from epitally.llm.packing import pack
@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     If no document has a ``lang``, every text with a letter stays.
     """
-    return docs.where(in_known_language("text", fit(docs), score_bounds(docs)))
+    keep_text_batches_small(spark)
+    return in_known_language(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,16 +37,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by at least 80 % of common five-word shingles."""
+    keep_text_batches_small(spark)
     return without_near_duplicates(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and thin out sources to their target weights; a repeated document is a repeated row."""
+    keep_text_batches_small(spark)
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the mix and give every piece its training sequence and offset."""
+    keep_text_batches_small(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
