@@ -28,6 +28,7 @@ GRAMS_PER_LANGUAGE = 4000     # most frequent sequences kept per language
 SLOTS = 1 << 17
 _HASHES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _CHUNK = 1 << 20
+_CLEAR = 0.5                  # texts that score so much are judged as they are
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LETTER = regex.compile(r"\p{L}")
 _NOT_PROSE = regex.compile(r"\S*[^\s\p{L}\p{M}\p{P}]\S*|\p{P}+")
@@ -70,7 +71,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     # A bound on the hash leaves about twice the sample of a frequent language to be put in order.
     share = usable.groupBy("lang").agg((2.0 * sample_per_language / F.count("*")).alias("share"))
     order = Window.partitionBy("lang").orderBy("random", "doc_id")
-    chosen = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("random")).join(share, "lang")
+    chosen = (usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("random"))
+              .join(F.broadcast(share), "lang")      # one row per language
               .where(F.pmod("random", F.lit(2**40)) < F.col("share") * 2**40)
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_per_language).select("doc_id").distinct())
@@ -82,7 +84,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
                     grams, times = np.unique(_grams(piece), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "times": times})
 
-    sample = usable.select("doc_id", "lang", "text").join(chosen, "doc_id")
+    # at most sample_per_language ids for each language
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, gram long, times long")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     best = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
@@ -140,10 +143,19 @@ def _prose(text: str | None) -> str:
     return " ".join(_NOT_PROSE.sub("", text or "").split())
 
 
+def _identify_prose(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
+    """Language and score of a text, or those of its prose alone if the whole scores low."""
+    lang, score = _identify(text, filters)
+    if lang == UNDETERMINED or score >= _CLEAR:
+        return lang, score
+    prose = _prose(text)
+    return _identify(prose, filters) if len(prose) > 1 else (UNDETERMINED, 0.0)
+
+
 def known_language_rule(labelled: DataFrame) -> Callable[[str | None], bool]:
     """Fit a rule that tells whether a text is written in one of the languages that ``lang`` names.
 
-    A text is rejected if it has no letter, or if its prose scores under half of what every
+    A text is rejected if it has no letter, or if it and its prose score under half of what every
     held-out document of its language reaches; prose of one letter or none decides nothing.  The filters are fitted on the other documents.
     A language without held-out documents takes the lowest bound of the others, and if no document
     has a label, every text with a letter passes.
@@ -152,7 +164,7 @@ def known_language_rule(labelled: DataFrame) -> Callable[[str | None], bool]:
 
     @F.pandas_udf("lang string, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_identify(_prose(t), filters) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([_identify_prose(t, filters) for t in texts], columns=["lang", "score"])
 
     scored = (labelled.where(is_held_out() & F.col("lang").isNotNull())
               .select("lang", judge("text").alias("found")).where("lang = found.lang and found.score > 0"))
@@ -162,9 +174,8 @@ def known_language_rule(labelled: DataFrame) -> Callable[[str | None], bool]:
     def known(text: str | None) -> bool:
         if text is None or not _LETTER.search(text):
             return False
-        prose = _prose(text)
-        lang, score = _identify(prose, filters)
-        return len(prose) < 2 or lang == UNDETERMINED or score >= bounds.get(lang, lowest)
+        lang, score = _identify_prose(text, filters)
+        return lang == UNDETERMINED or score >= bounds.get(lang, lowest)
 
     return known
 

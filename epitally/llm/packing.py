@@ -28,7 +28,7 @@ from epitally.sources.tables import table_path
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_500_000     # about 200 bytes each, kept by every Python worker
 _LONG_WORD = 64
 
 
@@ -39,8 +39,9 @@ class WordIds(dict):
     its words in order.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached_words: int):
         super().__init__()
+        self.cached_words = cached_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -49,7 +50,7 @@ class WordIds(dict):
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _LONG_WORD:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= self.cached_words:
                 self.clear()
             self[word] = found
         return found
@@ -61,11 +62,12 @@ class WordIds(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
+def _word_ids(tokenizer_json: str, cached_words: int) -> WordIds:
+    return WordIds(tokenizer_json, cached_words)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH,
+                 cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenise every document and cut those longer than ``length`` into pieces.
 
     Besides the piece's place and checksum, a row has ``part`` and ``rank``: the task that made
@@ -75,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LE
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word_ids, seen, part = _word_ids(tokenizer.value), Counter(), TaskContext.get().partitionId()
+        word_ids, seen, part = _word_ids(tokenizer.value, cached_words), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -200,13 +202,15 @@ class PackingPlan:
         return sequence, offset
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH,
+         cached_words: int = CACHED_WORDS) -> DataFrame:
     """Every piece of every document with its sequence and its offset there.
 
     Reads ``doc_id`` and ``text``.  A null text counts as empty and is just the end id.  Rows that
-    repeat an id are packed once each; no rows give no sequences.
+    repeat an id are packed once each; no rows give no sequences.  Python workers outlive the job and
+    keep ``cached_words`` tokenised words; fewer cost time and leave memory to what runs next.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, length), "token-pieces")
+    pieces = stored(token_pieces(docs, tokenizer_file, length, cached_words), "token-pieces")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     by_part = (pieces.groupBy("length", "part").agg(F.count("*").alias("pieces"))
                .withColumn("before", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))))
