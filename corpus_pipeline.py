@@ -50,7 +50,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the mix and give every piece its training sequence and offset."""
     keep_text_batches_small(spark)
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), cached_words=300_000)
 
 
 STAGES = [
