@@ -515,3 +515,33 @@ FROM episodes JOIN listed USING (program_name) GROUP BY ALL""".lstrip("\n"))
 ROSTER_CHRONIC_SNAPSHOT_SQL = (
     "SELECT * REPLACE (CASE WHEN client_id IN (SELECT client_id FROM chronic_roster WHERE chronic_code = 'CH') "
     f"THEN 'Yes' END AS chronic_status) FROM ({snapshot_sql('composition')})")
+
+TIME_TO_HOUSING_CURVE_SQL = _with("pool", """
+, waits AS (SELECT household_type, end_date IS NULL OR end_date < start_date OR end_date > DATE '2024-06-30' AS going,
+    CASE WHEN going THEN DATE '2024-06-30' ELSE end_date END - start_date AS days,
+    NOT going AND exit_category IS NOT DISTINCT FROM 'Housed' AS housed
+  FROM enriched WHERE start_date <= DATE '2024-06-30'),
+steps AS (SELECT household_type, days, count(*) FILTER (housed) AS housed FROM waits GROUP BY ALL HAVING count(*) FILTER (housed) > 0),
+counted AS (SELECT s.*, (SELECT count(*) FROM waits w WHERE w.days >= s.days
+    AND w.household_type IS NOT DISTINCT FROM s.household_type) AS waiting FROM steps s)
+SELECT household_type, days::INT AS days, waiting, housed,
+  product(1 - housed / waiting) OVER (PARTITION BY household_type ORDER BY days) AS share_waiting FROM counted""".lstrip("\n"))
+NIGHTLY_OCCUPANCY_SQL = _episodes_only("shelter", """
+, nights AS (SELECT unnest(generate_series(DATE '2023-07-01', DATE '2024-06-30', INTERVAL 1 DAY))::DATE AS night),
+grid AS (SELECT * FROM (SELECT DISTINCT program_name FROM episodes), nights)
+SELECT g.program_name, g.night, count(e.client_id) AS stays, count(DISTINCT e.client_id) AS people
+FROM grid g LEFT JOIN episodes e ON e.program_name IS NOT DISTINCT FROM g.program_name AND e.start_date <= g.night
+  AND (e.end_date IS NULL OR e.end_date < e.start_date OR e.end_date > g.night) GROUP BY ALL""".lstrip("\n"))
+LIST_TRANSFER_ARRIVALS_SQL = _episodes_only("pool", """
+, targets AS (SELECT DISTINCT program_name, unnest([CASE WHEN chronic_program THEN 'Moved to chronic/veteran list' END,
+    CASE WHEN household_type IN ('Families', 'Family') THEN 'Moved to family list' END,
+    CASE WHEN household_type = 'Youth' THEN 'Moved to youth list' END,
+    CASE WHEN household_type = 'Single Adults' AND NOT chronic_program THEN 'Moved to single adult list' END]) AS reason
+  FROM programs WHERE ruleset IN ('pool', 'pool_alt'))
+SELECT client_id, program_name, dismissal_reason, end_date AS left_on,
+  (SELECT min(a.start_date) FROM episodes a JOIN targets t ON t.program_name = a.program_name
+   WHERE a.client_id = e.client_id AND t.reason = e.dismissal_reason AND (a.start_date >= e.end_date
+     OR a.start_date <= e.end_date AND (a.end_date IS NULL OR a.end_date < a.start_date OR a.end_date > e.end_date))) AS arrived_on
+FROM episodes e WHERE end_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30' AND (start_date IS NULL OR end_date >= start_date)
+  AND dismissal_reason IN ('Moved to chronic/veteran list', 'Moved to family list', 'Moved to youth list',
+                           'Moved to single adult list')""".lstrip("\n"))

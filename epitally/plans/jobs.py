@@ -8,6 +8,7 @@ range 2023-07 to 2024-06; every job accepts its own month, range and profile.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from epitally.operators.classify import attach_program_lookup, chronic_status, c
 from epitally.operators.select import select_episodes
 from epitally.operators.households import household_composition as _household_composition
 from epitally.plans import enrich as E
+from epitally.plans import outcomes as O
 from epitally.plans import pathways as W
 from epitally.plans import reports as R
 from epitally.plans import series as S
@@ -651,3 +653,26 @@ def roster_chronic_snapshot(spark: SparkSession, tables_dir: str, year: int = 20
     episodes = roster.chronic_by_roster(E.classified_of(inp, "composition"), cleaned)
     write_snapshot_csv(R.monthly_report(episodes, year, month, "composition"), os.path.join(out_dir, "report"))
     return roster.chronic_by_roster(P.monthly_snapshot(inp, year, month, "composition"), cleaned)
+
+
+# --- outcomes -------------------------------------------------------------
+
+def time_to_housing_curve(spark: SparkSession, tables_dir: str, profile: str = "pool",
+                          until: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Share of episodes still waiting for housing by days since identification, open episodes included."""
+    return O.time_to_housing_curve(_classified(spark, tables_dir, profile), until)
+
+
+def nightly_occupancy(spark: SparkSession, tables_dir: str, profile: str = "shelter",
+                      first: dt.date = dt.date(2023, 7, 1), last: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """Episodes and people in each program on every night of a range."""
+    return O.nightly_occupancy(E.episodes_of(_inputs(spark, tables_dir), profile), first, last)
+
+
+def list_transfer_arrivals(spark: SparkSession, tables_dir: str, first=DEFAULT_RANGE[0],
+                           last=DEFAULT_RANGE[1]) -> DataFrame:
+    """People taken off one list because they moved to another, and when they arrived there."""
+    validate_month_range(first, last)
+    inp = _inputs(spark, tables_dir)
+    return O.transfer_arrivals(E.episodes_of(inp, "pool"), O.transfer_targets(inp.programs, ("pool", "pool_alt")),
+                               first, last)
