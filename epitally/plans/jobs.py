@@ -676,3 +676,15 @@ def list_transfer_arrivals(spark: SparkSession, tables_dir: str, first=DEFAULT_R
     inp = _inputs(spark, tables_dir)
     return O.transfer_arrivals(E.episodes_of(inp, "pool"), O.transfer_targets(inp.programs, ("pool", "pool_alt")),
                                first, last)
+
+
+def restated_months(spark: SparkSession, tables_dir: str, earlier_export: str, profile: str = "pool",
+                    first=DEFAULT_RANGE[0], last=(2024, 3)) -> DataFrame:
+    """Which published monthly figures changed since an earlier export (Parquet), and by how much.
+
+    Each side takes its client history from its own export.
+    """
+    validate_month_range(first, last)
+    before = E.Inputs.load(spark, tables_dir, read_export(spark, earlier_export))
+    return S.restated_figures(*[S.monthly_series(E.classified_of(inp, profile), first, last, profile)
+                                for inp in (before, _inputs(spark, tables_dir))])

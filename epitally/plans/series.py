@@ -302,3 +302,14 @@ def monthly_exit_reasons(episodes: DataFrame, first: Month, last: Month) -> Data
              .groupBy("_m", "dismissal_reason", "exit_category").agg(F.count(F.lit(1)).alias("exits")))
     months = month_list(episodes.sparkSession, first, last)
     return exits.join(F.broadcast(months), "_m").select("report_month", "dismissal_reason", "exit_category", "exits")
+
+
+def restated_figures(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Two monthly series side by side: one row per month and figure, with ``before``, ``after`` and ``change``."""
+    def figures(series: DataFrame, name: str) -> DataFrame:
+        names = [c for c in series.columns if c != "report_month"]
+        return (series.select("report_month", *[F.col(c).cast("double").alias(c) for c in names])
+                .unpivot("report_month", names, "figure", name))
+
+    return (figures(earlier, "before").join(figures(current, "after"), ["report_month", "figure"], "full")
+            .withColumn("change", F.col("after") - F.col("before")))
