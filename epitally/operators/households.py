@@ -7,10 +7,14 @@ joined back to each episode; a null name forms no household.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.cohorts import is_active_at
 from epitally.operators.joins import join_summary
+from epitally.profiles import CHILD
 
 
 def household_composition(episodes: DataFrame) -> DataFrame:
@@ -33,3 +37,27 @@ def attach_household_composition(episodes: DataFrame) -> DataFrame:
     """
     return (join_summary(episodes, household_composition(episodes), "family_name")
             .withColumn("household_size", F.coalesce(F.col("household_size"), F.lit(0).cast("bigint"))))
+
+
+def waiting_households(episodes: DataFrame, memberships: DataFrame, day: dt.date) -> DataFrame:
+    """Households with at least one member active on a day, by recorded membership instead of surname.
+
+    ``memberships`` has ``household_id``, ``client_id``, ``joined_on`` and ``left_on``; a client
+    belongs from the first up to the day before the last.  An active client who belongs to none is a
+    household alone, named by ``client_id``; all other rows have a null ``client_id``.  Episodes are
+    summed up per client first, so a client with very many rows costs the joins one.
+    """
+    active = is_active_at(day)
+    clients = episodes.groupBy("client_id").agg(
+        F.max(active.cast("long")).alias("active_members"),
+        F.max((active & F.coalesce(F.col("relationship") == CHILD, F.lit(False))).cast("long")).alias("children"),
+        F.max("age").alias("oldest_age"), F.min(F.when(active, F.col("start_date"))).alias("waiting_since"))
+    belongs = (memberships.where((F.col("joined_on") <= F.lit(day)) & (F.col("left_on").isNull() | (F.col("left_on") > F.lit(day))))
+               .select("household_id", "client_id").distinct())
+    together = (belongs.join(clients, "client_id", "left").groupBy("household_id")
+                .agg(F.lit(None).cast("long").alias("client_id"), F.count("*").alias("household_size"),
+                     F.sum("active_members").alias("active_members"), F.sum("children").alias("children"),
+                     F.max("oldest_age").alias("oldest_age"), F.min("waiting_since").alias("waiting_since")))
+    alone = (clients.join(belongs, "client_id", "left_anti")
+             .withColumns({"household_id": F.lit(None).cast("long"), "household_size": F.lit(1).cast("long")}))
+    return together.unionByName(alone).where("active_members > 0")

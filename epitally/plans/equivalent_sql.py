@@ -545,3 +545,18 @@ SELECT client_id, program_name, dismissal_reason, end_date AS left_on,
 FROM episodes e WHERE end_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30' AND (start_date IS NULL OR end_date >= start_date)
   AND dismissal_reason IN ('Moved to chronic/veteran list', 'Moved to family list', 'Moved to youth list',
                            'Moved to single adult list')""".lstrip("\n"))
+HOUSEHOLD_BY_NAME_LIST_SQL = _episodes_only("shelter", """
+, flagged AS (SELECT *, start_date <= DATE '2024-03-31' AND (end_date IS NULL OR end_date < start_date
+    OR end_date > DATE '2024-03-31') AS on_list FROM episodes),
+belongs AS (SELECT DISTINCT household_id, client_id FROM household_members
+  WHERE joined_on <= DATE '2024-03-31' AND (left_on IS NULL OR left_on > DATE '2024-03-31')),
+people AS (SELECT household_id, client_id, NULL::BIGINT AS single FROM belongs UNION ALL
+  SELECT DISTINCT NULL::BIGINT, client_id, client_id FROM episodes WHERE client_id NOT IN (SELECT client_id FROM belongs)),
+households AS (SELECT household_id, single AS client_id, count(DISTINCT p.client_id) AS members,
+    count(DISTINCT p.client_id) FILTER (on_list) AS active_members,
+    count(DISTINCT p.client_id) FILTER (on_list AND relationship = 'Child') AS children, max(age) AS oldest_age,
+    min(start_date) FILTER (on_list) AS waiting_since
+  FROM people p LEFT JOIN flagged f ON f.client_id = p.client_id GROUP BY household_id, single)
+SELECT household_id, client_id, members, active_members, children, oldest_age,
+  CASE WHEN oldest_age > 24 AND members > 1 THEN 'Family' WHEN oldest_age > 24 THEN 'Single Adults' ELSE 'Youth' END
+    AS household_type, waiting_since FROM households WHERE active_members > 0""".lstrip("\n"))

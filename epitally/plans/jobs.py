@@ -18,6 +18,7 @@ from epitally.operators import classify, cohorts, counts, history, prepare, qual
 from epitally.operators.classify import attach_program_lookup, chronic_status, classify_exit, outcome_dates
 from epitally.operators.select import select_episodes
 from epitally.operators.households import household_composition as _household_composition
+from epitally.operators.households import waiting_households
 from epitally.plans import enrich as E
 from epitally.plans import outcomes as O
 from epitally.plans import pathways as W
@@ -26,7 +27,7 @@ from epitally.plans import series as S
 from epitally.plans import snapshots as P
 from epitally.session import job_folder
 from epitally.streaming import jobs as ST
-from epitally.functions.dates import validate_month_range
+from epitally.functions.dates import month_bounds, validate_month_range
 from epitally.profiles import (
     HOUSEHOLD_FROM_PROGRAM_YOUTH_OVERRIDE,
     get_profile,
@@ -37,7 +38,7 @@ from epitally.sources.enrollments import read_enrollments as read_export
 from epitally.sources.enrollments import read_raw_enrollments
 from epitally.sources.lookups import exit_lookup, program_lookup
 from epitally.sources.roster import read_chronic_roster as _read_roster
-from epitally.sources.sinks import write_snapshot_csv
+from epitally.sources.sinks import read_snapshot_csv, write_snapshot_csv
 from epitally.sources.tables import export_file, table_path
 
 DEFAULT_MONTH = (2024, 3)
@@ -688,3 +689,22 @@ def restated_months(spark: SparkSession, tables_dir: str, earlier_export: str, p
     before = E.Inputs.load(spark, tables_dir, read_export(spark, earlier_export))
     return S.restated_figures(*[S.monthly_series(E.classified_of(inp, profile), first, last, profile)
                                 for inp in (before, _inputs(spark, tables_dir))])
+
+
+def household_by_name_list(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 3,
+                           out_dir: str | None = None) -> DataFrame:
+    """Households waiting for a home at the end of the month: members, type and since when.
+
+    Written as headered CSV to ``out_dir/households``, with the export's problems in ``out_dir/problems``.
+    """
+    out_dir = out_dir or job_folder(spark, "household_by_name_list", tables_dir, year, month)
+    inp, p = _inputs(spark, tables_dir), get_profile("shelter")
+    write_snapshot_csv(P.problems_of(inp, p), os.path.join(out_dir, "problems"))
+    memberships = spark.read.parquet(table_path(tables_dir, "household_members"))
+    typed = classify.household_from_composition(
+        waiting_households(E.episodes_of(inp, p), memberships, month_bounds(year, month)[1]), p.youth_max_age, p.family_label)
+    households = typed.select("household_id", "client_id", F.col("household_size").alias("members"), "active_members",
+                              "children", "oldest_age", "household_type", "waiting_since")
+    path = os.path.join(out_dir, "households")
+    write_snapshot_csv(households, path)
+    return read_snapshot_csv(spark, path, households.schema)

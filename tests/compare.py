@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("enrollments", "chronic_roster", "programs", "exit_reasons")
+TABLES = ("enrollments", "chronic_roster", "programs", "exit_reasons", "household_members")
 
 
 def data_dir(sf: str) -> str:
