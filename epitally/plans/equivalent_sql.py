@@ -560,3 +560,15 @@ households AS (SELECT household_id, single AS client_id, count(DISTINCT p.client
 SELECT household_id, client_id, members, active_members, children, oldest_age,
   CASE WHEN oldest_age > 24 AND members > 1 THEN 'Family' WHEN oldest_age > 24 THEN 'Single Adults' ELSE 'Youth' END
     AS household_type, waiting_since FROM households WHERE active_members > 0""".lstrip("\n"))
+YEARLY_PERFORMANCE_REPORT_SQL = _with("pool", """
+, years AS (SELECT make_date(y, 6, 30) AS year_end, make_date(y - 1, 7, 1) AS year_start FROM (SELECT unnest([2022, 2023, 2024]) AS y)),
+nights AS (SELECT year_end, unnest(generate_series(year_start, year_end, INTERVAL 1 DAY))::DATE AS day FROM years),
+covered AS (SELECT year_end, client_id, count(DISTINCT day) AS days FROM (SELECT DISTINCT client_id, start_date, end_date FROM enriched) e
+  JOIN nights ON start_date <= day AND (end_date IS NULL OR end_date < start_date OR day <= end_date) GROUP BY ALL)
+SELECT year_end, (SELECT count(*) FROM covered c WHERE c.year_end = y.year_end) AS people,
+  (SELECT avg(days) FROM covered c WHERE c.year_end = y.year_end) AS mean_days,
+  (SELECT median(days) FROM covered c WHERE c.year_end = y.year_end) AS median_days,
+  (SELECT count(DISTINCT client_id) FROM enriched WHERE first_identified_date BETWEEN year_start AND year_end) AS first_time,
+  (SELECT count(DISTINCT client_id) FROM enriched WHERE return_date BETWEEN year_start AND year_end) AS returned,
+  (SELECT count(DISTINCT client_id) FROM enriched WHERE exit_category = 'Housed'
+    AND end_date BETWEEN year_start AND year_end) AS housed FROM years y""".lstrip("\n"))

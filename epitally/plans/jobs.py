@@ -708,3 +708,11 @@ def household_by_name_list(spark: SparkSession, tables_dir: str, year: int = 202
     path = os.path.join(out_dir, "households")
     write_snapshot_csv(households, path)
     return read_snapshot_csv(spark, path, households.schema)
+
+
+def yearly_performance_report(spark: SparkSession, tables_dir: str, profile: str = "pool", first_year: int = 2022,
+                              last_year: int = 2024) -> DataFrame:
+    """Yearly figures in people, for years from July to June named by the one in which they end."""
+    inp = _inputs(spark, tables_dir)
+    return O.yearly_report(E.enriched_episodes(inp, profile), W.homeless_spells(E.classified_of(inp, profile)),
+                           first_year, last_year)

@@ -103,3 +103,32 @@ def transfer_arrivals(episodes: DataFrame, targets: DataFrame, first: Month, las
                 .groupBy("client_id", "dismissal_reason", "left_on").agg(F.min("start_date").alias("arrived_on")))
     return (transfers.join(arrivals, ["client_id", "dismissal_reason", "left_on"], "left")
             .select("client_id", "program_name", "dismissal_reason", "left_on", "arrived_on"))
+
+
+def yearly_report(enriched: DataFrame, spells: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """People per year from July to June: how many were homeless and for how many days, new, back and housed.
+
+    ``spells`` are the clients' unbroken spells, so a day counts once however many episodes cover it.
+    Years are named by the one in which they end; a client counts once per year and figure.
+    """
+    def year(day: Column) -> Column:
+        return F.year(F.add_months(day, 6))
+
+    end = F.coalesce("spell_end", F.make_date(F.lit(last_year), F.lit(6), F.lit(30)))
+    from_year, to_year = F.greatest(year(F.col("spell_start")), F.lit(first_year)), F.least(year(end), F.lit(last_year))
+    opens, closes = (F.make_date(F.col("year") - back, F.lit(m), F.lit(d)) for back, m, d in ((1, 7, 1), (0, 6, 30)))
+    days = (F.datediff(F.least("end", closes), F.greatest("spell_start", opens)) + 1).cast("long")
+    homeless = (spells.withColumn("end", end).where(from_year <= to_year)
+                .withColumn("year", F.explode(F.sequence(from_year, to_year)))
+                .groupBy("year", "client_id").agg(F.sum(days).alias("days"))
+                .groupBy("year").agg(F.count("*").alias("people"), F.avg("days").alias("mean_days"),
+                                     F.median("days").alias("median_days")))
+    events = {"first_time": F.col("first_identified_date"), "returned": F.col("return_date"),
+              "housed": F.when(F.col("exit_category") == HOUSED, F.col("end_date"))}
+    dated = F.explode(F.array(*[F.struct(F.lit(name).alias("figure"), year(day).alias("year")) for name, day in events.items()]))
+    clients = enriched.select("client_id", dated.alias("event")).select("client_id", "event.*").distinct()
+    counted = clients.groupBy("year").agg(*[F.count_if(F.col("figure") == name).alias(name) for name in events])
+    years = enriched.sparkSession.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    return (years.join(homeless, "year", "left").join(counted, "year", "left")
+            .select(closes.alias("year_end"), F.coalesce("people", F.lit(0).cast("long")).alias("people"), "mean_days", "median_days",
+                    *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in events]))
