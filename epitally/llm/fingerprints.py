@@ -1,10 +1,12 @@
 """Fingerprints that tell how much two versions of a document differ, and where.
 
-A text is cut into short pieces of its paragraphs, and the pieces' digests go into an
-invertible Bloom lookup table: each digest is added to three cells.  Subtracting two
-tables cancels what the versions share; peeling cells that hold a single digest recovers
-the digests that differ.  If the table is too small for the difference, the comparison is
-tried again with one twice as large.
+A text is cut into its paragraphs, long ones into pieces, and the pieces' digests go into an
+invertible Bloom lookup table: each digest is added to three cells.  The fingerprint is that
+table, tried twice as large until all digests can be recovered from it.
+
+Subtracting two tables cancels what the versions share; peeling cells that hold a single digest
+recovers the digests that differ.  Tables of different sizes are folded to the smaller size first.
+If that is too small for the difference, both are read at their own, larger size.
 """
 
 from __future__ import annotations
@@ -16,108 +18,132 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm.common import stored
 from epitally.llm.shingles import scramble
 from epitally.sources.tables import table_path
 
-CELLS = 12           # cells of the fingerprint that is returned; a multiple of 3
-PIECE_CHARS = 48
+PIECE_CHARS = 96
+_SMALLEST = 4        # cells in a third of the smallest table; sizes are powers of two
 _TURNS = np.array([[1], [2], [3]], dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 >> 3)
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
-_PLUS, _MINUS = np.uint64(1), np.uint64(2**64 - 1)
+_MINUS = np.uint32(2**32 - 1)
 _TOGETHER = 256      # documents compared in one go
 
+Table = np.ndarray   # 3 x cells: number, sum and sum of check values of a cell's digests, modulo 2^32
+
 
 def piece_digests(text: str) -> np.ndarray:
-    """Distinct digests of a text's pieces: sentences of its paragraphs, long ones cut; repeats are numbered."""
-    pieces = [part[i:i + PIECE_CHARS] for part in text.replace(". ", ".\n").split("\n")
-              for i in range(0, len(part), PIECE_CHARS)]
+    """Distinct digests of a text's paragraphs, long ones cut into pieces; repeats are numbered."""
+    pieces = [part[i:i + PIECE_CHARS] for part in text.split("\n") for i in range(0, len(part), PIECE_CHARS)]
     digests = np.sort(np.fromiter((xxhash.xxh3_64_intdigest(p) for p in pieces), np.uint64, len(pieces)))
     repeat = np.arange(len(digests)) - np.searchsorted(digests, digests)
-    return scramble(digests + repeat.astype(np.uint64) * _CHECK)
+    return np.unique(scramble(digests + repeat.astype(np.uint64) * _CHECK).astype(np.uint32))
 
 
-def _change(tables: np.ndarray, digests: np.ndarray, owners: np.ndarray, signs: np.ndarray) -> None:
-    """Add digests to their owners' tables (sign 1), or take them out (sign -1)."""
-    _, thirds, n, third = tables.shape
-    places = (scramble(digests[None, :] + _TURNS) % np.uint64(third)).astype(np.int64)
-    at = ((np.arange(thirds)[:, None] * n + owners) * third + places).ravel()
-    for cells, values in zip(tables.reshape(3, -1), (signs, digests * signs, scramble(digests ^ _CHECK) * signs)):
-        np.add.at(cells, at, np.tile(values, thirds))
+def _check_values(digests: np.ndarray) -> np.ndarray:
+    return scramble(digests ^ _CHECK).astype(np.uint32)
 
 
-def lookup_tables(digests: np.ndarray, owners: np.ndarray, signs: np.ndarray, n: int, cells: int) -> np.ndarray:
-    """Tables of ``n`` owners: number, sum and sum of check values of each cell's digests, modulo 2^64.
+def _change(cells: Table, thirds: np.ndarray, owners: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """Add digests to their owners' tables (sign 1), or take them out (sign -1); returns the cells touched.
 
-    The axes are those three fields, the three thirds of a table, the owner and the cell of the
-    third.  A digest has one cell in each third.
+    The tables lie side by side in ``cells``; ``thirds`` holds the cells in a third of each.
     """
-    tables = np.zeros((3, 3, n, cells // 3), np.uint64)
-    _change(tables, digests, owners, signs)
-    return tables
+    third = thirds[owners]
+    places = scramble(digests.astype(np.uint64)[None, :] + _TURNS) & (third - 1).astype(np.uint64)
+    starts = (3 * (np.cumsum(thirds) - thirds))[owners]
+    at = (starts + np.arange(3)[:, None] * third + places.astype(np.int64)).ravel()
+    for field, values in zip(cells, (signs, digests * signs, _check_values(digests) * signs)):
+        np.add.at(field, at, np.tile(values, 3))
+    return at
 
 
-def _peel(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Take out every digest that is alone in a cell, until none is; returns owners and digests."""
-    owners, found, third = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], tables.shape[-1]
-    more = True
-    while more:
-        more = False
-        for count, key, check in tables.reshape(3, 3, -1).swapaxes(0, 1):
-            single = np.flatnonzero((count == _PLUS) | (count == _MINUS))
-            sign = count[single]
-            digests = key[single] * sign
-            true = scramble(digests ^ _CHECK) * sign == check[single]
-            if true.any():
-                more = True
-                owners.append(single[true] // third)
-                found.append(digests[true])
-                _change(tables, found[-1], owners[-1], sign[true] * _MINUS)
-    return np.concatenate(owners), np.concatenate(found)
-
-
-def differing(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The digests that only one of two texts has, for many pairs at once: pair numbers and digests.
-
-    They are recovered from the difference of the two tables.  Pairs that differ by more than
-    their table can hold are tried again with one twice as large.
+def _peel(cells: Table, thirds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take out every digest that is alone in a cell, until none is.
+
+    Returns the digests' owners, the digests, and for each owner whether something was left.
     """
-    sides = [side for pair in pairs for side in pair]
-    sizes = np.array([len(side) for side in sides], np.int64)
-    digests = np.concatenate([np.zeros(0, np.uint64), *sides])
-    signs = np.repeat(np.tile(np.array([_PLUS, _MINUS]), len(pairs)), sizes)
-    numbers, owners = np.arange(len(pairs)), np.repeat(np.arange(len(pairs)), sizes.reshape(-1, 2).sum(axis=1))
-    found, cells = [], CELLS
-    while len(numbers):
-        tables = lookup_tables(digests, owners, signs, len(numbers), cells)
-        of, recovered = _peel(tables)
-        failed = tables.any(axis=(0, 1, 3))
-        found.append((numbers[of][~failed[of]], recovered[~failed[of]]))
-        again = failed[owners]
-        digests, signs, owners = digests[again], signs[again], (np.cumsum(failed) - 1)[owners[again]]
-        numbers, cells = numbers[failed], cells * 2
-    return (np.concatenate([np.zeros(0, np.int64), *[n for n, _ in found]]),
-            np.concatenate([np.zeros(0, np.uint64), *[d for _, d in found]]))
-
-
-def likeness(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Per pair, shared digests over all digests of the two texts; 1 for two texts without any."""
-    both = np.array([len(left) + len(right) for left, right in pairs], np.int64)
+    owner = np.repeat(np.arange(len(thirds)), 3 * thirds)
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    look = np.arange(cells.shape[1])
+    for _ in range(cells.shape[1]):     # a false match could otherwise be taken out and put back for ever
+        count, total, check = cells[:, look]
+        digests = total * count         # the count of a single digest is 1 or -1, its own inverse
+        single = ((count == 1) | (count == _MINUS)) & (_check_values(digests) * count == check)
+        if not single.any():
+            break
+        key = owner[look[single]].astype(np.uint64) << np.uint64(32) | digests[single]
+        key, first = np.unique(key, return_index=True)
+        owners.append((key >> np.uint64(32)).astype(np.int64))
+        found.append(key.astype(np.uint32))
+        look = np.unique(_change(cells, thirds, owners[-1], found[-1], count[single][first] * _MINUS))
+    left = np.bincount(owner, cells.any(axis=0), len(thirds)) > 0
+    return np.concatenate(owners), np.concatenate(found), left
+
+
+def _side_by_side(tables: list[Table]) -> tuple[Table, np.ndarray]:
+    return (np.concatenate([np.zeros((3, 0), np.uint32), *tables], axis=1),
+            np.array([t.shape[1] // 3 for t in tables], np.int64))
+
+
+def lookup_tables(texts: list[np.ndarray]) -> list[Table]:
+    """Each text's table, from its digests: the smallest tried from which all of them can be recovered."""
+    thirds = np.array([max(_SMALLEST, 1 << (len(t) // 2).bit_length()) for t in texts], np.int64)
+    tables, waiting = [np.zeros((3, 0), np.uint32)] * len(texts), np.arange(len(texts))
+    while len(waiting):
+        sizes = thirds[waiting]
+        digests = np.concatenate([texts[i] for i in waiting])
+        owners = np.repeat(np.arange(len(waiting)), [len(texts[i]) for i in waiting])
+        cells = np.zeros((3, 3 * sizes.sum()), np.uint32)
+        _change(cells, sizes, owners, digests, np.ones(len(digests), np.uint32))
+        for i, table in zip(waiting, np.split(cells, np.cumsum(3 * sizes)[:-1], axis=1)):
+            tables[i] = table
+        waiting = waiting[_peel(cells.copy(), sizes)[2]]
+        thirds[waiting] *= 2
+    return tables
+
+
+def _folded(table: Table, third: int) -> Table:
+    """The table that the same digests give with fewer cells."""
+    return table.reshape(3, 3, -1, third).sum(axis=2, dtype=np.uint32).reshape(3, -1)
+
+
+def differing(pairs: list[tuple[Table, Table]]) -> tuple[np.ndarray, np.ndarray]:
+    """The digests that only one of two tables holds, for many pairs at once: pair numbers and digests."""
+    thirds = [min(left.shape[1], right.shape[1]) // 3 for left, right in pairs]
+    numbers, digests, failed = _peel(*_side_by_side(
+        [_folded(left, third) - _folded(right, third) for (left, right), third in zip(pairs, thirds)]))
+    again = np.flatnonzero(failed)
+    # too different for the smaller table: read each by itself
+    sides = [_peel(*_side_by_side([pairs[i][side] for i in again]))[:2] for side in (0, 1)]
+    apart = np.setxor1d(*[of.astype(np.uint64) << np.uint64(32) | own for of, own in sides])
+    solved = ~failed[numbers]
+    return (np.concatenate([numbers[solved], again[(apart >> np.uint64(32)).astype(np.int64)]]),
+            np.concatenate([digests[solved], apart.astype(np.uint32)]))
+
+
+def likeness(pairs: list[tuple[Table, Table]]) -> np.ndarray:
+    """Per pair, shared digests over all digests of the two tables; 1 for two tables without any."""
+    both = np.array([sum(int(t[0].sum()) for t in pair) // 3 for pair in pairs], np.int64)
     apart = np.bincount(differing(pairs)[0], minlength=len(pairs))
     return np.where(both > 0, (both - apart) / np.maximum(both + apart, 1), 1.0)
 
 
-def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """Each text's smallest lookup table, from its digests; equal texts have equal fingerprints."""
-    owners = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    digests = np.concatenate([np.zeros(0, np.uint64), *texts])
-    count, keys, checks = lookup_tables(digests, owners, np.ones(len(digests), np.uint64), len(texts), CELLS)
-    return [base64.b64encode(count[:, i].astype("<u2").tobytes() + keys[:, i].astype("<u8").tobytes()
-                             + checks[:, i].astype("<u4").tobytes()).decode() for i in range(len(texts))]
+def write_fingerprint(table: Table) -> str:
+    """A table as text, nine bytes a cell before base64; equal texts have equal fingerprints."""
+    count, total, check = table
+    return base64.b64encode(count.astype("u1").tobytes() + total.astype("<u4").tobytes()
+                            + check.astype("<u4").tobytes()).decode()
+
+
+def read_fingerprint(fingerprint: str) -> Table:
+    """The table that a fingerprint holds."""
+    data = base64.b64decode(fingerprint)
+    cells = len(data) // 9
+    return np.stack([np.frombuffer(data, "u1", cells).astype(np.uint32), np.frombuffer(data, "<u4", cells, cells),
+                     np.frombuffer(data, "<u4", cells, 5 * cells)])
 
 
 def edited(text: str, following: str) -> str:
@@ -130,65 +156,65 @@ COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerpr
 _SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
            "near_edited double, near_next double")
 
-
-Document = tuple[int | None, str, np.ndarray]    # id, text, digests
+Document = tuple[int | None, str, Table]    # id, text, table
 
 
-def _compare(pairs: list[tuple[Document, Document]]) -> list[tuple]:
-    """The result rows of documents, each given with the one that follows it."""
-    versions = [edited(text, following) for (_, text, _), (_, following, _) in pairs]
-    own, others = [d[2] for d, _ in pairs], [piece_digests(v) for v in versions]
-    return [(d[0], len(d[1]), hashlib.sha256(version.encode()).hexdigest(), *rest)
-            for (d, _), version, *rest in zip(
-                pairs, versions, fingerprints(own), fingerprints(others), likeness(list(zip(own, others))),
-                likeness([(d[2], following[2]) for d, following in pairs]))]
+def _compare(run: list[Document]) -> list[tuple]:
+    """The result rows of documents that follow each other, but for the last."""
+    versions = [edited(text, following) for (_, text, _), (_, following, _) in zip(run, run[1:])]
+    own, others = [table for _, _, table in run], lookup_tables([piece_digests(v) for v in versions])
+    return [(doc_id, len(text), hashlib.sha256(version.encode()).hexdigest(), write_fingerprint(table),
+             write_fingerprint(other), *near)
+            for (doc_id, text, table), version, other, *near in zip(
+                run, versions, others, likeness(list(zip(own, others))), likeness(list(zip(own, own[1:]))))]
 
 
-def _documents(batches: Iterator[pd.DataFrame], text: str = "text") -> Iterator[list[Document]]:
-    """Batches as short lists of documents; a null text is empty."""
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Result rows of one range of documents in order; the last row only follows the one before."""
+    last = []
     for batch in batches:
         for start in range(0, len(batch), _TOGETHER):
-            rows = batch.iloc[start:start + _TOGETHER]
-            yield [(None if pd.isna(i) else int(i), t or "", piece_digests(t or "")) for i, t in zip(rows["doc_id"], rows[text])]
+            part = batch.iloc[start:start + _TOGETHER]
+            texts = [text or "" for text in part["text"]]
+            ids = [None if pd.isna(i) else int(i) for i in part["doc_id"]]
+            run = last + list(zip(ids, texts, lookup_tables([piece_digests(t) for t in texts])))
+            last = run[-1:]
+            yield pd.DataFrame(_compare(run), columns=COLUMNS)
+
+
+def _range_starts(ids: DataFrame, ranges: int) -> list[int]:
+    """The smallest id of each of at most ``ranges`` ranges of about equal numbers of rows."""
+    cuts = ids.agg(F.percentile_approx("id", [i / ranges for i in range(ranges)], 20 * ranges)).first()[0] or []
+    return sorted(r[0] for r in ids.groupBy(_range_of(sorted(set(cuts)))("id")).agg(F.min("id")).collect())
+
+
+def _range_of(starts: list[int]):
+    """A function from ids to the number of the last start that is not above it."""
+    @F.pandas_udf("int")
+    def number(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.maximum(np.searchsorted(starts, ids, side="right") - 1, 0))
+    return number
 
 
 def version_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every document, an edited version of it, and their likeness to it and to the next.
 
     Reads ``doc_id`` and ``text``; the next document is the next by id, and the first follows the
-    last.  A null text counts as empty.  Rows that repeat an id follow each other in any order.
-    Documents are sorted in ranges of ids; only a range's first and last text go to a second step.
+    last.  A null text counts as empty and a null id as the smallest.  Rows that repeat an id follow
+    each other in any order.
+
+    Ranges of ids, one per shuffle partition, are worked on side by side.  The first document of
+    a range is sent to the range before it as well, so that every document meets its next one.
     """
-    def edge(doc: Document, part: int, name: str) -> tuple:
-        return doc[0], *[None] * 6, part, name, doc[1]
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, last = TaskContext.get().partitionId(), []
-        columns = [*COLUMNS, "part", "edge", "text"]
-        for found in _documents(batches):
-            rows = [] if last else [edge(found[0], part, "first")]
-            run = last + found
-            rows += [(*row, part, None, None) for row in _compare(list(zip(run, run[1:])))]
-            last = run[-1:]
-            yield pd.DataFrame(rows, columns=columns)
-        if last:
-            yield pd.DataFrame([edge(last[0], part, "last")], columns=columns)
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pairs in zip(_documents(iter([batch])), _documents(iter([batch]), "following")):
-                yield pd.DataFrame(_compare(list(zip(*pairs))), columns=COLUMNS)
-
-    ranged = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    scanned = stored(ranged.mapInPandas(scan, f"{_SCHEMA}, part int, edge string, text string"), "fingerprints")
-    firsts = scanned.where("edge = 'first'").select("part", F.col("text").alias("following"))
-    # one row per range
-    order = firsts.select("part", F.coalesce(F.lead("part").over(Window.orderBy("part")),
-                                             F.min("part").over(Window.partitionBy())).alias("next_part"))
-    edges = (scanned.where("edge = 'last'").select("doc_id", "text", "part").join(order, "part")
-             .join(firsts.withColumnRenamed("part", "next_part"), "next_part"))
-    return (scanned.where("edge is null").select(*COLUMNS)
-            .union(edges.select("doc_id", "text", "following").mapInPandas(finish, _SCHEMA)))
+    lowest = -2**63
+    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(lowest)).alias("id"))
+    starts = _range_starts(rows.select("id"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or [lowest]
+    numbered = rows.withColumn("range", _range_of(starts)("id"))
+    following = (numbered.where(F.col("id").isin(starts)).dropDuplicates(["range"])
+                 .withColumn("range", F.pmod(F.col("range") - 1, F.lit(len(starts)))))
+    return (numbered.withColumn("is_next", F.lit(False)).union(following.withColumn("is_next", F.lit(True)))
+            .repartitionById(len(starts), "range").sortWithinPartitions("is_next", "id")
+            .select("doc_id", "text").mapInPandas(_rows, _SCHEMA))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -256,21 +257,39 @@ def test_repeated_runs_go_up_to_their_last_line(spark):
 
 def test_fingerprints_recover_what_differs():
     left, right = (fingerprints.piece_digests(t) for t in (_BASE * 40, _BASE * 39 + _words(9, 300)))
-    none = fingerprints.piece_digests("")[:0]
-    pairs = [(left, right), (left, left), (none, none), (none, right), (right, left[:3])]
-    numbers, digests = fingerprints.differing(pairs)
-    for i, (a, b) in enumerate(pairs):
-        assert sorted(digests[numbers == i]) == sorted(set(a) ^ set(b))
-    expected = [len(set(a) & set(b)) / len(set(a) | set(b)) if len(a) + len(b) else 1 for a, b in pairs]
+    none = fingerprints.piece_digests("")
+    digests = [(left, right), (left, left), (none, none), (none, right), (right, left[:3])]
+    pairs = [tuple(fingerprints.lookup_tables(list(pair))) for pair in digests]
+    numbers, found = fingerprints.differing(pairs)
+    for i, (a, b) in enumerate(digests):
+        assert sorted(found[numbers == i]) == sorted(set(a) ^ set(b))
+    expected = [len(set(a) & set(b)) / len(set(a) | set(b)) if len(a) + len(b) else 1 for a, b in digests]
     assert list(fingerprints.likeness(pairs)) == pytest.approx(expected)
 
 
+def _plain_likeness(left: str, right: str) -> float:
+    """Shared pieces over all pieces of two texts, repeats counted."""
+    counts = [Counter(part[i:i + 96] for part in text.split("\n") for i in range(0, len(part), 96))
+              for text in (left, right)]
+    union = (counts[0] | counts[1]).total()
+    return (counts[0] & counts[1]).total() / union if union else 1.0
+
+
 def test_fingerprints_follow_the_order_of_ids(docs):
     unique = docs.dropDuplicates(["doc_id"])
     texts = [t or "" for t in TEXTS]
-    for r in fingerprints.version_fingerprints(unique).collect():
-        version = fingerprints.edited(texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)])
+    rows = fingerprints.version_fingerprints(unique).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    prints = {r.doc_id: r.fingerprint for r in rows}
+    for r in rows:
+        following = (r.doc_id + 1) % len(texts)
+        version = fingerprints.edited(texts[r.doc_id], texts[following])
         assert r.edited_sha256 == hashlib.sha256(version.encode()).hexdigest() and r.n_chars == len(texts[r.doc_id])
+        assert r.near_edited == pytest.approx(_plain_likeness(texts[r.doc_id], version))
+        assert r.near_next == pytest.approx(_plain_likeness(texts[r.doc_id], texts[following]))
+        # both follow from the returned fingerprints alone
+        own, *others = map(fingerprints.read_fingerprint, (r.fingerprint, r.edited_fingerprint, prints[following]))
+        assert list(fingerprints.likeness([(own, o) for o in others])) == [r.near_edited, r.near_next]
 
 
 def test_url_rules(spark):
