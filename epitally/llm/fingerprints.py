@@ -185,7 +185,8 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _range_starts(ids: DataFrame, ranges: int) -> list[int]:
     """The smallest id of each of at most ``ranges`` ranges of about equal numbers of rows."""
     cuts = ids.agg(F.percentile_approx("id", [i / ranges for i in range(ranges)], 20 * ranges)).first()[0] or []
-    return sorted(r[0] for r in ids.groupBy(_range_of(sorted(set(cuts)))("id")).agg(F.min("id")).collect())
+    firsts = ids.groupBy(_range_of(sorted(set(cuts)))("id")).agg(F.min("id").alias("start"))
+    return sorted(row.start for row in firsts.collect())
 
 
 def _range_of(starts: list[int]):

@@ -292,6 +292,12 @@ def test_fingerprints_follow_the_order_of_ids(docs):
         assert list(fingerprints.likeness([(own, o) for o in others])) == [r.near_edited, r.near_next]
 
 
+def test_fingerprinting_is_spread_evenly_over_uneven_ids(spark):
+    docs = spark.range(4000).select((F.col("id") ** 3).cast("long").alias("doc_id"), F.lit("a").alias("text"))
+    tasks = fingerprints.version_fingerprints(docs).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 4000 and max(t["count"] for t in tasks) < 2 * 4000 / 8
+
+
 def test_url_rules(spark):
     urls = {1: ("http://A.Example.net/en/x?q", "example.net/en/", "allow"), 2: ("http://example.net/de", "net/", "block"),
             3: ("http://notnet/en/", None, "allow"), 4: (None, None, "allow"), 5: ("net/", None, "allow"),
