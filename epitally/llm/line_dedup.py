@@ -77,8 +77,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                       .join(tails, ["doc_id", "tail_line", "level"])
                       .select("doc_id", "line", "length", "head", "tail"), "passages")
     name = ["length", "head", "tail"]
-    first = (passages.groupBy(*name).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"))
-             .where("copies > 1").drop("copies"))
+    # a stored table is shuffled for the join, so that Spark can split a very common passage
+    first = stored(passages.groupBy(*name)
+                   .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first"))
+                   .where("copies > 1").drop("copies"), "first-copies")
     later = (passages.join(first, name).where(F.struct("doc_id", "line") != F.col("first"))
              .select("doc_id", "line", (F.col("line") + F.col("length")).alias("end")))
     so_far = in_doc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
