@@ -251,9 +251,9 @@ def client_history_lookup(spark: SparkSession, tables_dir: str, client_id: int |
     inp = _inputs(spark, tables_dir)
     if client_id is None:
         client_id = inp.parsed.agg(F.min("client_id")).first()[0]
-    return select_episodes(E.enriched_episodes(inp, profile), client_id=client_id).select("client_id", "program_name", "start_date", "end_date", "household_type",
-                         "client_household_episodes", "exit_category", "first_identified_date",
-                         "return_date", "last_move_in_date")
+    return (select_episodes(E.enriched_episodes(inp, profile), client_id=client_id)
+            .select("client_id", "program_name", "start_date", "end_date", "household_type", "client_household_episodes",
+                    "exit_category", "first_identified_date", "return_date", "last_move_in_date"))
 
 
 def episodes_by_household_type(spark: SparkSession, tables_dir: str, household_type: str = "Youth",
