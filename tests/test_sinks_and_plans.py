@@ -120,3 +120,10 @@ def test_reports_join_no_episode_to_its_history(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
     assert joins and not [line for line in joins if "client_id" in line or "_h_client" in line]
+
+
+def test_episodes_are_dealt_out_before_copies_are_removed(spark):
+    # An aggregate below the shuffle would hold nearly every row of a scan task in memory and spill it.
+    plan = jobs.dedupe_enrollments(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" in plan.split("Exchange")[0]
+    assert "Aggregate" not in plan.split("Exchange")[1]
