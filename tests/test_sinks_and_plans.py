@@ -127,3 +127,9 @@ def test_episodes_are_dealt_out_before_copies_are_removed(spark):
     plan = jobs.dedupe_enrollments(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "HashAggregate" in plan.split("Exchange")[0]
     assert "Aggregate" not in plan.split("Exchange")[1]
+
+
+@pytest.mark.parametrize("job", [jobs.active_children])
+def test_month_filter_of_plain_figures_spares_the_deduplication(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "2024-03-31" in plan.split("RepartitionByExpression")[1]
