@@ -133,3 +133,8 @@ def test_episodes_are_dealt_out_before_copies_are_removed(spark):
 def test_month_filter_of_plain_figures_spares_the_deduplication(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "2024-03-31" in plan.split("RepartitionByExpression")[1]
+
+
+def test_snapshot_and_report_by_roster_share_one_deduplication(spark, scratch):
+    plan = jobs.roster_chronic_snapshot(spark, data_dir("sf0.001"), out_dir=scratch)._jdf.queryExecution().optimizedPlan()
+    assert "updated_at" in plan.toString() and "RepartitionByExpression" not in plan.toString()
