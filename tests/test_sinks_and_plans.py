@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, rows_of_spark
-from epitally.plans import jobs
+from epitally.operators.prepare import profile_episodes
+from epitally.plans import enrich, jobs
 from epitally.plans.enrich import Inputs, enriched_episodes
 from epitally.plans.snapshots import monthly_snapshots
 from epitally.sources.sinks import read_snapshot_csv, write_monthly_archive
@@ -138,3 +139,12 @@ def test_month_filter_of_plain_figures_spares_the_deduplication(spark, job):
 def test_snapshot_and_report_by_roster_share_one_deduplication(spark, scratch):
     plan = jobs.roster_chronic_snapshot(spark, data_dir("sf0.001"), out_dir=scratch)._jdf.queryExecution().optimizedPlan()
     assert "updated_at" in plan.toString() and "RepartitionByExpression" not in plan.toString()
+
+
+def test_snapshot_and_report_from_csv_share_one_deduplication(spark, scratch, monkeypatch):
+    made = []
+    monkeypatch.setattr(enrich, "profile_episodes", lambda *a: made.append(a) or profile_episodes(*a))
+    rows = spark.read.parquet(data_dir("sf0.001") + "/enrollments.parquet").limit(50)
+    rows.write.option("header", True).csv(scratch + "/export")
+    jobs.snapshot_and_report_from_csv(spark, data_dir("sf0.001"), scratch + "/export", "pool", 2024, 3, scratch + "/out")
+    assert len(made) == 1
