@@ -130,7 +130,7 @@ def test_episodes_are_dealt_out_before_copies_are_removed(spark):
     assert "Aggregate" not in plan.split("Exchange")[1]
 
 
-@pytest.mark.parametrize("job", [jobs.active_children, jobs.active_families])
+@pytest.mark.parametrize("job", [jobs.active_children, jobs.active_families, jobs.inflow_snapshot])
 def test_month_filter_of_plain_figures_spares_the_deduplication(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "2024-03-31" in plan.split("RepartitionByExpression")[1]
