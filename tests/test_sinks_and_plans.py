@@ -109,6 +109,15 @@ def test_archive_month_that_became_empty_is_emptied(spark, scratch):
     assert [r.client_id for r in left.collect()] == [1]
 
 
+def test_archive_rows_are_written_where_they_are(spark, scratch):
+    # Two tasks hold both months; moving rows to their months would leave one file each.
+    months = F.explode(F.array(F.lit("2024-01-01"), F.lit("2024-02-01")))
+    write_monthly_archive(spark.range(0, 100, 1, 2).select("id", months.alias("report_month")), scratch + "/months")
+    written = spark.read.parquet(scratch + "/months")
+    files = written.select("report_month", F.input_file_name()).distinct().groupBy("report_month").count()
+    assert written.count() == 200 and [r["count"] for r in files.collect()] == [2, 2]
+
+
 @pytest.mark.parametrize("job", [jobs.housing_placements, jobs.household_type_counts, jobs.monthly_client_status])
 def test_figures_without_history_do_not_join_it(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
