@@ -145,6 +145,12 @@ def test_month_filter_of_plain_figures_spares_the_deduplication(spark, job):
     assert "2024-03-31" in plan.split("RepartitionByExpression")[1]
 
 
+def test_households_are_formed_without_another_deduplication(spark):
+    spark.catalog.clearCache()
+    plan = jobs.composition_episode_history(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2       # the episodes, and the same again for their history
+
+
 def test_snapshot_and_report_by_roster_share_one_deduplication(spark, scratch):
     plan = jobs.roster_chronic_snapshot(spark, data_dir("sf0.001"), out_dir=scratch)._jdf.queryExecution().optimizedPlan()
     assert "updated_at" in plan.toString() and "RepartitionByExpression" not in plan.toString()
