@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures as fx
-from compare import assert_same_rows, rows_of_spark
+from compare import assert_same_rows, data_dir, rows_of_spark
 from epitally.operators import roster
 from epitally.operators.households import attach_household_composition
 from epitally.operators.prepare import profile_episodes
+from epitally.plans import jobs
 from epitally.plans.enrich import enrich
 from epitally.plans.reports import monthly_report
 from epitally.profiles import POOL
@@ -103,6 +104,12 @@ def test_hot_client_roster_joins(spark, splitting):
     assert len(kept) == 10001 and kept[0].asDict().keys() == dict(eps.dtypes).keys()
 
 
+def test_copies_are_removed_only_among_rostered_clients(spark, splitting):
+    splitting()
+    plan = jobs.rostered_client_episodes(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.split("RepartitionByExpression")[1]
+
+
 def test_family_names_null_or_hot(spark, splitting):
     splitting()
     # A third of the rows have no family name and a third share one.
